@@ -2,7 +2,7 @@
 
 Jobs never pick a machine-local temporary folder on a cluster.  Lineage is cut
 with ``DataFrame.checkpoint()`` into the folder named by ``spark.checkpoint.dir``
-and job outputs go below the folder named by ``kiln.work.dir`` (or, when that is
+and job outputs go below the folder named by ``spark.kiln.workDir`` (or, when that is
 unset, a ``kiln-work`` folder beside the checkpoint folder).  Only a session
 that has neither setting (a local test) gets a fresh folder under the system
 temporary directory.
@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_WORK_KEY = "kiln.work.dir"
+_WORK_KEY = "spark.kiln.workDir"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:

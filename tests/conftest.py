@@ -15,7 +15,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "ckpt"))
-        .config("kiln.work.dir", os.path.join(scratch, "work"))
+        .config("spark.kiln.workDir", os.path.join(scratch, "work"))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
