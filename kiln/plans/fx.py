@@ -69,8 +69,12 @@ def daily_reference_rates(fx: DataFrame) -> DataFrame:
     daily = quotes.groupBy("currency", "day").agg(
         F.max_by(F.struct("quoted_at", "rate"), F.struct("quoted_at", "rate")).alias("q")
     )
-    last_day = quotes.agg(F.max("day").alias("last_day"))
-    spans = quotes.groupBy("currency").agg(F.min("day").alias("first_day")).crossJoin(last_day)
+    last_day = quotes.agg(F.max("day").alias("last_day"), F.lit(1).alias("__k"))
+    spans = (
+        quotes.groupBy("currency")
+        .agg(F.min("day").alias("first_day"), F.lit(1).alias("__k"))
+        .join(F.broadcast(last_day), "__k")
+    )
     days = spans.select("currency", F.explode(F.sequence("first_day", "last_day")).alias("day"))
     filled = days.join(daily, ["currency", "day"], "left")
     w = Window.partitionBy("currency").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
