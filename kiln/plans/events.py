@@ -72,8 +72,19 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     map-side and never sorts the whole table.
     """
     others = [c for c in events.columns if c != "event_id"]
+    flat = [c for c in others if c not in ("received_at", "device", "tags")]
+    # Deliveries received at the same instant are told apart by their other
+    # columns (nulls first), so the choice never depends on the row order.
+    tie = [
+        F.col("device").isNotNull(),
+        F.col("device.os"),
+        F.col("device.app_version"),
+        F.col("device.screen_width"),
+        F.col("tags").isNotNull(),
+        F.array_join("tags", "\u0001"),
+    ]
     first = events.groupBy("event_id").agg(
-        F.min_by(F.struct(*others), F.struct("received_at", *[c for c in others if c != "received_at" and c not in ("device", "tags")])).alias("__e")
+        F.min_by(F.struct(*others), F.struct("received_at", *flat, *tie)).alias("__e")
     )
     return first.select("event_id", *[F.col(f"__e.{c}").alias(c) for c in others]).select(*events.columns)
 
@@ -360,3 +371,62 @@ def write_events_partitioned(
         .parquet(target)
     )
     return spark.read.parquet(target).select(*EVENT_COLUMNS, "event_date")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the event jobs
+# above; the tests compare each job with its statement.  Deliveries received at
+# the same instant are told apart by their other columns, as in
+# ``first_deliveries``.
+FIRST_EVENT_DELIVERY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY event_id
+        ORDER BY received_at, account_id NULLS FIRST, anonymous_id NULLS FIRST, event_type NULLS FIRST,
+                 event_time NULLS FIRST, page_url NULLS FIRST, product_id NULLS FIRST, payload NULLS FIRST,
+                 device IS NOT NULL, device.os NULLS FIRST, device.app_version NULLS FIRST,
+                 device.screen_width NULLS FIRST, tags IS NOT NULL, array_to_string(tags, chr(1)) NULLS FIRST
+    ) AS rn
+    FROM tracking_events
+) WHERE rn = 1
+"""
+
+DAILY_EVENT_TYPE_COUNTS_SQL = """
+WITH ev AS (""" + FIRST_EVENT_DELIVERY_SQL + """)
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date,
+       count_if(event_type = 'page_view') AS page_view,
+       count_if(event_type = 'product_view') AS product_view,
+       count_if(event_type = 'search') AS search,
+       count_if(event_type = 'add_to_cart') AS add_to_cart,
+       count_if(event_type = 'checkout') AS checkout,
+       count_if(event_type = 'purchase') AS purchase,
+       count_if(event_type = 'login') AS login,
+       count_if(event_type = 'error') AS error,
+       count(*) AS total
+FROM ev GROUP BY 1
+"""
+
+DAILY_FUNNEL_SQL = """
+WITH ev AS (""" + FIRST_EVENT_DELIVERY_SQL + """),
+d AS (
+    SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day,
+           count(DISTINCT anonymous_id) AS visitors,
+           count(DISTINCT anonymous_id) FILTER (WHERE event_type = 'product_view') AS viewers,
+           count(DISTINCT anonymous_id) FILTER (WHERE event_type = 'add_to_cart') AS carters,
+           count(DISTINCT anonymous_id) FILTER (WHERE event_type = 'checkout') AS checkouts,
+           count(DISTINCT anonymous_id) FILTER (WHERE event_type = 'purchase') AS buyers
+    FROM ev GROUP BY 1
+)
+SELECT *, CASE WHEN viewers = 0 THEN NULL ELSE carters / viewers END AS cart_rate,
+          CASE WHEN visitors = 0 THEN NULL ELSE buyers / visitors END AS buy_rate
+FROM d
+"""
+
+ARRIVAL_DELAY_BY_DAY_SQL = """
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS receive_day,
+       count(*) AS rows,
+       count_if(received_at - event_time > INTERVAL 1 HOUR) AS late_1h,
+       count_if(received_at - event_time > INTERVAL 24 HOUR) AS late_24h,
+       count_if(received_at < event_time) AS early,
+       CAST(trunc(max(epoch_us(received_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS max_delay_s
+FROM tracking_events GROUP BY 1
+"""

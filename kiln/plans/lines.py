@@ -427,3 +427,25 @@ def build_order_star(spark: SparkSession, folder: str, target: str | None = None
     ddim.write.mode("overwrite").parquet(f"{target}/dim_date")
     out.write.mode("overwrite").parquet(f"{target}/fact_order_line")
     return spark.read.parquet(f"{target}/fact_order_line")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the line jobs
+# above; the tests compare each job with its statement.
+HEADER_LINE_COVERAGE_SQL = """
+WITH h AS (SELECT order_ref, count(*) AS header_rows FROM order_feed GROUP BY 1),
+     l AS (SELECT order_ref, count(*) AS line_rows FROM order_line_feed GROUP BY 1)
+SELECT coalesce(h.order_ref, l.order_ref) AS order_ref,
+       coalesce(header_rows, 0) AS header_rows,
+       coalesce(line_rows, 0) AS line_rows,
+       CASE WHEN h.order_ref IS NULL THEN 'lines_only'
+            WHEN l.order_ref IS NULL THEN 'header_only' ELSE 'both' END AS coverage
+FROM h FULL OUTER JOIN l ON h.order_ref = l.order_ref
+"""
+
+LINE_MEASURES_LONG_SQL = """
+SELECT order_ref, line_no, extracted_at, 'quantity' AS measure, CAST(quantity AS DOUBLE) AS value FROM order_line_feed
+UNION ALL
+SELECT order_ref, line_no, extracted_at, 'unit_price', CAST(unit_price AS DOUBLE) FROM order_line_feed
+UNION ALL
+SELECT order_ref, line_no, extracted_at, 'discount_pct', CAST(discount_pct AS DOUBLE) FROM order_line_feed
+"""
