@@ -65,7 +65,9 @@ def assign_sessions(df: DataFrame, key: str, time: str, gap_seconds: int) -> Dat
     joined = rows.join(days, [key, "__day"], "inner")
     is_start = F.col("__inner_start") | (F.col("__first_of_day") & F.col("__day_starts_new"))
     joined = joined.withColumn("__is_start", is_start)
-    upto = day_w.rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame takes rows with an equal time together, so the result does
+    # not depend on how the two window passes happen to order such ties.
+    upto = day_w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.coalesce(
         F.last(F.when(F.col("__is_start"), F.col(time)), ignorenulls=True).over(upto),
         F.col("__inherited_start"),

@@ -19,8 +19,8 @@ from kiln.operators.lookups import lookup_dimension
 from kiln.operators.quality import key_exists, validate_rows
 from kiln.plans.fx import eur_orders_from
 from kiln.plans.orders import orders_from
-from kiln.session import new_output_dir
-from kiln.sources.tables import read_table
+from kiln.session import cut_lineage, new_output_dir
+from kiln.sources.tables import read_table, rebalanced_by
 
 LINE_COLUMNS = [
     "order_ref",
@@ -186,7 +186,7 @@ def load_order_lines_fact(spark: SparkSession, folder: str, target: str | None =
     """Build and write the order line fact, partitioned by order date.
 
     Rejected lines go to a quarantine table beside it with their rule names.
-    The checked lines are materialised once (checkpoint) so the fact and the
+    The checked lines are materialised once (``cut_lineage``) so the fact and the
     rejects come from the same computation.  Returns the written fact.
     """
     target = target or new_output_dir(spark, "order_line_fact")
@@ -194,9 +194,10 @@ def load_order_lines_fact(spark: SparkSession, folder: str, target: str | None =
         read_table(spark, folder, "order_line_feed"),
         eur_orders_from(spark, folder),
         read_table(spark, folder, "products"),
-    ).checkpoint(eager=True)
+    )
+    checked = cut_lineage(checked)
     fact = fact_from_checked(checked)
-    fact.write.mode("overwrite").partitionBy("order_date").parquet(f"{target}/fact")
+    rebalanced_by(fact, "order_date").write.mode("overwrite").partitionBy("order_date").parquet(f"{target}/fact")
     rejects = checked.where(~F.col("is_valid")).select(*LINE_COLUMNS, "failed_rules")
     rejects.write.mode("overwrite").parquet(f"{target}/rejects")
     return spark.read.parquet(f"{target}/fact").select(*FACT_COLUMNS)
@@ -346,7 +347,7 @@ def build_daily_revenue_mart(spark: SparkSession, folder: str, target: str | Non
     """Daily revenue mart by ship country and category, written partitioned by date."""
     target = target or new_output_dir(spark, "daily_revenue_mart")
     mart = daily_revenue_mart(fact_with_orders(spark, folder))
-    mart.write.mode("overwrite").partitionBy("order_date").parquet(target)
+    rebalanced_by(mart, "order_date").write.mode("overwrite").partitionBy("order_date").parquet(target)
     return spark.read.parquet(target).select(
         "order_date",
         "ship_country",
@@ -379,7 +380,7 @@ def build_order_star(spark: SparkSession, folder: str, target: str | None = None
     Dimensions and fact are written under ``target``; the fact is returned.
     """
     target = target or new_output_dir(spark, "order_star")
-    fact = fact_with_orders(spark, folder).checkpoint(eager=True)
+    fact = cut_lineage(fact_with_orders(spark, folder))
     account_key = F.when(F.col("account_id").isNull(), F.lit(UNKNOWN_KEY)).otherwise(
         surrogate_key(F.col("account_id"))
     )

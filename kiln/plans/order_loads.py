@@ -34,7 +34,7 @@ from kiln.plans.orders import (
     order_rules,
 )
 from kiln.session import new_output_dir
-from kiln.sources.tables import read_table
+from kiln.sources.tables import read_table, rebalanced_by
 
 UTC = dt.timezone.utc
 
@@ -72,7 +72,9 @@ def load_orders_window(
     """
     name = window_name(low, high)
     checked = check_orders(conform_orders(extract_window(feed, low, high)), snapshots)
-    latest_valid_orders(checked).write.mode("overwrite").partitionBy("order_date").parquet(f"{table}/orders/{name}")
+    rebalanced_by(latest_valid_orders(checked), "order_date").write.mode("overwrite").partitionBy("order_date").parquet(
+        f"{table}/orders/{name}"
+    )
     rejects = checked.where(~F.col("is_valid")).select(*TYPED_ORDER_COLUMNS, "failed_rules")
     rejects.write.mode("overwrite").parquet(f"{table}/rejects/{name}")
     cursor = spark.createDataFrame([(high,)], "high timestamp")
@@ -130,7 +132,7 @@ def overwrite_partitions(df: DataFrame, path: str, column: str, values) -> None:
     partitions are not touched.
     """
     wanted = df.where(F.col(column).isin(list(values)))
-    wanted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    rebalanced_by(wanted, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
     present = {r[0] for r in wanted.select(column).distinct().collect()}
     empty = df.drop(column).limit(0)
     for v in values:
@@ -154,7 +156,8 @@ def overwrite_order_days(
     def loaded(rows):
         return latest_valid_orders(check_orders(conform_orders(rows), snapshots))
 
-    loaded(extract_window(feed, None, cut)).write.mode("errorifexists").partitionBy("order_date").parquet(table)
+    first = rebalanced_by(loaded(extract_window(feed, None, cut)), "order_date")
+    first.write.mode("errorifexists").partitionBy("order_date").parquet(table)
     overwrite_partitions(loaded(feed), table, "order_date", days)
     return spark.read.parquet(table).select(*LOADED_ORDER_COLUMNS)
 

@@ -1,7 +1,7 @@
 """Session-level helpers: shared folders for checkpoints and job outputs.
 
 Jobs never pick a machine-local temporary folder on a cluster.  Lineage is cut
-with ``DataFrame.checkpoint()`` into the folder named by ``spark.checkpoint.dir``
+by writing a table into the folder named by ``spark.checkpoint.dir``
 and job outputs go below the folder named by ``spark.kiln.workDir`` (or, when that is
 unset, a ``kiln-work`` folder beside the checkpoint folder).  Only a session
 that has neither setting (a local test) gets a fresh folder under the system
@@ -61,6 +61,14 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (survives executor loss) and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` once and cut its lineage; survives executor loss.
+
+    The rows are written as Parquet below the session's checkpoint folder
+    and read back.  Unlike ``DataFrame.checkpoint`` this computes ``df`` only
+    once (an RDD checkpoint of an unpersisted plan runs it twice) and stores
+    columnar, compressed files that later scans prune.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/kiln-stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

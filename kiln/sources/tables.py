@@ -24,3 +24,14 @@ def read_columnar(spark: SparkSession, path: str, fmt: str = "parquet", **option
     if fmt not in ("parquet", "orc"):
         raise ValueError(f"unsupported columnar format {fmt!r}")
     return spark.read.options(**options).format(fmt).load(path)
+
+
+def rebalanced_by(df: DataFrame, column: str) -> DataFrame:
+    """Shuffle ``df`` by ``column`` before a write partitioned by it.
+
+    Each writer task then holds few partition values, so a write makes about
+    one file per value instead of one per task and value.  The rebalance hint
+    lets adaptive execution split a value that is too large for one task
+    (a hot date) and merge small ones, so file sizes stay reasonable.
+    """
+    return df.hint("rebalance", column)

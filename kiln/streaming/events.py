@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from kiln.functions import utc_date
 from kiln.operators.sessions import assign_sessions
 from kiln.plans.events import EVENT_COLUMNS, first_deliveries
+from kiln.sources.tables import rebalanced_by
 from kiln.streaming.runner import Ledger, exists, final_watermark, once_per_batch, read_file_stream, run_available
 
 # Declared schema of the tracking event files.
@@ -86,7 +87,7 @@ def _dedupe_into(spark: SparkSession, table: str, ledger: Ledger, delay_seconds:
             have = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table)
             have = have.where(F.col("event_date") >= F.lit(stats["lo"])).select("event_id")
             fresh = fresh.join(have, "event_id", "left_anti")
-        fresh.write.mode("append").partitionBy("event_date").parquet(table)
+        rebalanced_by(fresh, "event_date").write.mode("append").partitionBy("event_date").parquet(table)
         batch.unpersist()
         return spark.createDataFrame([(stats["hi"],)], "max_event_time timestamp")
 

@@ -151,7 +151,8 @@ def test_sessions_match_brute_force_across_midnight(spark):
             t = t + dt.timedelta(seconds=rnd.choice([60, 600, 1799, 1800, 1801, 7200]))
             n += 1
             rows.append((f"e{n}", key, t))
-    rows.append(("e-same", "hot", rows[5][2]))  # equal times never split
+    # Equal times never split, whichever of them comes first.
+    rows += [(f"same{i}", key, t) for i, (_, key, t) in enumerate(rows[5:200:7])]
     df = spark.createDataFrame(rows, "event_id string, k string, t timestamp")
     got = {r.event_id: (r.session_start, r.session_index) for r in assign_sessions(df, "k", "t", 1800).collect()}
     assert got == _sessions(rows, 1800)
