@@ -373,7 +373,7 @@ def write_events_partitioned(
     return spark.read.parquet(target).select(*EVENT_COLUMNS, "event_date")
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the event jobs
+# Expected-result SQL (DuckDB, tables as views under their names) for the event jobs
 # above; the tests compare each job with its statement.  Deliveries received at
 # the same instant are told apart by their other columns, as in
 # ``first_deliveries``.

@@ -430,7 +430,7 @@ def build_order_star(spark: SparkSession, folder: str, target: str | None = None
     return spark.read.parquet(f"{target}/fact_order_line")
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the line jobs
+# Expected-result SQL (DuckDB, tables as views under their names) for the line jobs
 # above; the tests compare each job with its statement.
 HEADER_LINE_COVERAGE_SQL = """
 WITH h AS (SELECT order_ref, count(*) AS header_rows FROM order_feed GROUP BY 1),

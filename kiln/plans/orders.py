@@ -223,7 +223,7 @@ def profile_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     return one.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the latest
+# Expected-result SQL (DuckDB, tables as views under their names) for the latest
 # extracted state of each order; used by the tests to check the job above.
 LATEST_ORDER_STATE_SQL = """
 SELECT * EXCLUDE (rn) FROM (

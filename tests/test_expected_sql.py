@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same tables."""
+"""Jobs compared with SQL that states their expected result, run by DuckDB over the same tables."""
 
 import datetime as dt
 import glob
