@@ -343,11 +343,16 @@ def daily_revenue_mart(fact: DataFrame) -> DataFrame:
     )
 
 
+def write_daily_revenue_mart(fact: DataFrame, target: str) -> None:
+    """Write the daily revenue mart of a line fact that carries ship_country, partitioned by date."""
+    mart = daily_revenue_mart(fact)
+    rebalanced_by(mart, "order_date").write.mode("overwrite").partitionBy("order_date").parquet(target)
+
+
 def build_daily_revenue_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Daily revenue mart by ship country and category, written partitioned by date."""
     target = target or new_output_dir(spark, "daily_revenue_mart")
-    mart = daily_revenue_mart(fact_with_orders(spark, folder))
-    rebalanced_by(mart, "order_date").write.mode("overwrite").partitionBy("order_date").parquet(target)
+    write_daily_revenue_mart(fact_with_orders(spark, folder), target)
     return spark.read.parquet(target).select(
         "order_date",
         "ship_country",
@@ -381,11 +386,17 @@ def build_order_star(spark: SparkSession, folder: str, target: str | None = None
     """
     target = target or new_output_dir(spark, "order_star")
     fact = cut_lineage(fact_with_orders(spark, folder))
+    write_order_star(fact, read_table(spark, folder, "account_snapshots"), read_table(spark, folder, "products"), target)
+    return spark.read.parquet(f"{target}/fact_order_line")
+
+
+def write_order_star(fact: DataFrame, snaps: DataFrame, products: DataFrame, target: str) -> None:
+    """Write account, product and date dimensions and the keyed line fact of
+    ``fact`` (a line fact with account_id) under ``target``."""
     account_key = F.when(F.col("account_id").isNull(), F.lit(UNKNOWN_KEY)).otherwise(
         surrogate_key(F.col("account_id"))
     )
 
-    snaps = read_table(spark, folder, "account_snapshots")
     latest = snaps.groupBy("account_id").agg(
         F.max_by(F.struct(*[c for c in snaps.columns]), F.struct("snapshot_date", "updated_at")).alias("s")
     )
@@ -398,7 +409,6 @@ def build_order_star(spark: SparkSession, folder: str, target: str | None = None
         F.col("s.segment").alias("segment"),
         F.col("s.snapshot_date").alias("snapshot_date"),
     )
-    products = read_table(spark, folder, "products")
     pdim = (
         fact.select("product_id")
         .distinct()
@@ -427,7 +437,6 @@ def build_order_star(spark: SparkSession, folder: str, target: str | None = None
     pdim.write.mode("overwrite").parquet(f"{target}/dim_product")
     ddim.write.mode("overwrite").parquet(f"{target}/dim_date")
     out.write.mode("overwrite").parquet(f"{target}/fact_order_line")
-    return spark.read.parquet(f"{target}/fact_order_line")
 
 
 # Expected-result SQL (DuckDB, tables as views under their names) for the line jobs

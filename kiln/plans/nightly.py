@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions import utc_date
 from kiln.plans import accounts, events, lines, order_loads, partners
-from kiln.session import new_output_dir
+from kiln.session import cut_lineage, new_output_dir
 from kiln.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -90,11 +90,20 @@ def nightly_warehouse_load(spark: SparkSession, folder: str, warehouse: str | No
     fact = f"{wh}/order_line_fact/run={run}"
     lines.load_order_lines_fact(spark, folder, target=fact)
     report.append(_count(spark, "order_line_fact", f"{fact}/fact"))
+    # The star and the mart read the written line fact joined to the order
+    # table of step 1, materialised once for both.
+    loaded_orders = order_loads.read_orders_table(spark, order_table).select(
+        F.col("order_ref").alias("__oref"), "ship_country", "account_id"
+    )
+    line_fact = spark.read.parquet(f"{fact}/fact").select(*lines.FACT_COLUMNS)
+    with_orders = cut_lineage(
+        line_fact.join(loaded_orders, line_fact["order_ref"] == F.col("__oref"), "inner").drop("__oref")
+    )
     star = f"{wh}/order_star/run={run}"
-    lines.build_order_star(spark, folder, target=star)
+    lines.write_order_star(with_orders, snapshots, read_table(spark, folder, "products"), star)
     report.append(_count(spark, "order_star_fact", f"{star}/fact_order_line"))
     mart = f"{wh}/daily_revenue_mart/run={run}"
-    lines.build_daily_revenue_mart(spark, folder, target=mart)
+    lines.write_daily_revenue_mart(with_orders, mart)
     report.append(_count(spark, "daily_revenue_mart", mart))
 
     # 4. events
