@@ -91,3 +91,24 @@ def daily_reference_rates(fx: DataFrame) -> DataFrame:
 def daily_fx_reference_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Daily reference rate per currency, carried forward over days without quotes."""
     return daily_reference_rates(read_table(spark, folder, "fx_rates"))
+
+
+# Expected-result SQL (DuckDB, tables as views under their names) for
+# daily_fx_reference_rates; the tests compare the job with it.
+DAILY_CARRIED_RATES_SQL = """
+WITH q AS (
+    SELECT currency, quoted_at, max(rate_to_eur) AS rate
+    FROM fx_rates WHERE rate_to_eur IS NOT NULL GROUP BY 1, 2
+),
+b AS (SELECT currency, min(CAST(quoted_at AT TIME ZONE 'UTC' AS DATE)) AS first_day FROM q GROUP BY 1),
+l AS (SELECT max(CAST(quoted_at AT TIME ZONE 'UTC' AS DATE)) AS last_day FROM q),
+d AS (
+    SELECT currency,
+           CAST(unnest(generate_series(CAST(first_day AS TIMESTAMP), CAST(last_day AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM b, l
+)
+SELECT d.currency, d.day, q.rate, q.quoted_at,
+       CAST(q.quoted_at AT TIME ZONE 'UTC' AS DATE) <> d.day AS carried
+FROM d ASOF JOIN q
+  ON d.currency = q.currency AND timezone('UTC', CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY) > q.quoted_at
+"""

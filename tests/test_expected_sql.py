@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from kiln.plans import events, lines, orders
+from kiln.plans import events, fx, lines, orders
 
 CASES = [
     (orders.dedupe_order_feed_latest, orders.LATEST_ORDER_STATE_SQL),
@@ -18,6 +18,7 @@ CASES = [
     (events.late_arrival_report, events.ARRIVAL_DELAY_BY_DAY_SQL),
     (lines.order_line_coverage, lines.HEADER_LINE_COVERAGE_SQL),
     (lines.unpivot_line_measures, lines.LINE_MEASURES_LONG_SQL),
+    (fx.daily_fx_reference_rates, fx.DAILY_CARRIED_RATES_SQL),
 ]
 
 
