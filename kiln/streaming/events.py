@@ -65,11 +65,12 @@ def _dedupe_into(spark: SparkSession, table: str, ledger: Ledger, delay_seconds:
     """foreachBatch body: add the batch's new events to the event table.
 
     Per batch: drop rows more than ``delay_seconds`` behind the largest
-    event_time of earlier batches (the watermark), keep the earliest delivery
-    of each event_id within the batch, and drop event_ids the table already
-    holds.  Only partitions from the batch's oldest event date on are read
-    for that check, which is what bounds the state to the watermark.  A batch
-    delivered again finds its own rows in the table and adds nothing.
+    event_time of earlier batches, keep the earliest delivery of each
+    event_id within the batch, and drop event_ids the table already holds
+    within the watermark's reach.  Only those date partitions are read for
+    the check, so the work per batch is bounded by the watermark, not by the
+    table.  A batch delivered again finds its own rows in the table and adds
+    nothing.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -82,14 +83,20 @@ def _dedupe_into(spark: SparkSession, table: str, ledger: Ledger, delay_seconds:
         if before is not None:
             rows = rows.where(F.col("event_time") >= F.lit(before) - F.make_interval(secs=F.lit(delay_seconds)))
         fresh = first_deliveries(rows.select(*EVENT_COLUMNS)).withColumn("event_date", utc_date("event_time"))
-        stats = batch.agg(F.min(utc_date("event_time")).alias("lo"), F.max("event_time").alias("hi")).first()
-        if exists(spark, table) and stats["lo"] is not None:
+        if exists(spark, table):
             have = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table)
-            have = have.where(F.col("event_date") >= F.lit(stats["lo"])).select("event_id")
-            fresh = fresh.join(have, "event_id", "left_anti")
+            if before is not None:
+                # A key is remembered while its event_time is within the delay of
+                # the watermark (largest event_time so far minus the delay).
+                horizon = F.lit(before) - F.make_interval(secs=F.lit(2 * delay_seconds))
+                have = have.where((F.col("event_date") >= utc_date(horizon)) & (F.col("event_time") >= horizon))
+            fresh = fresh.join(have.select("event_id"), "event_id", "left_anti")
         rebalanced_by(fresh, "event_date").write.mode("append").partitionBy("event_date").parquet(table)
+        hi = batch.agg(F.max("event_time")).first()[0]
         batch.unpersist()
-        return spark.createDataFrame([(stats["hi"],)], "max_event_time timestamp")
+        if before is not None and (hi is None or hi < before):
+            hi = before
+        return spark.createDataFrame([(hi,)], "max_event_time timestamp")
 
     return once_per_batch(ledger, apply)
 
