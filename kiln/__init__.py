@@ -2,7 +2,7 @@
 into validated, analysis-ready tables.
 
 Layout:
-    kiln.sources    reading and writing tables, text bodies, JDBC
+    kiln.sources    reading tables and splitting text file bodies into records
     kiln.functions  column expressions (parsing, cleaning, UTC calendar)
     kiln.operators  generic DataFrame -> DataFrame operators (dedupe, validate,
                     as-of and range lookups, change application, history,
