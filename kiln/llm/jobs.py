@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import simhash
+from kiln.llm import quality, sharding, simhash
+from kiln.session import new_output_dir
 from kiln.sources.tables import read_table
 
 
@@ -17,3 +18,28 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
         F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"),
         F.col("group_id").alias("component_id"),
     )
+
+
+def judge_text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, line and repetition measures of every document, and whether the quality rules keep it."""
+    return quality.judge_documents(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def assign_document_shards(spark: SparkSession, folder: str, map_path: str | None = None) -> DataFrame:
+    """Put every document into one of 16 shards of near-equal bytes, at a fixed place in its shard.
+
+    The slot map is stored at ``map_path``, else in a new folder of the session's work folder.
+    """
+    path = map_path or new_output_dir(spark, "slot-map")
+    placed = sharding.shard_documents(read_table(spark, folder, "documents"), path, shards=16)
+    return placed.select(
+        F.col("id").alias("doc_id"),
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "slot_id",
+        "next_shard",
+    )
