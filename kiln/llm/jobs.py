@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import quality, sharding, simhash
+from kiln.llm import decontaminate, quality, sharding, simhash, toxicity
 from kiln.session import new_output_dir
 from kiln.sources.tables import read_table
 
@@ -43,3 +43,30 @@ def assign_document_shards(spark: SparkSession, folder: str, map_path: str | Non
         "slot_id",
         "next_shard",
     )
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in a ten-word passage of a benchmark item, and the items found."""
+    documents, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return decontaminate.find_passages(documents, benchmark, window=10).select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never sees the labels of the held-out quarter."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.fit(documents, labels.where(~held_out))
+    return toxicity.score_documents(documents, model).select(
+        F.col("id").alias("doc_id"),
+        F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % 4 == 2, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
