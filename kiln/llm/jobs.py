@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import decontaminate, quality, sharding, simhash, toxicity
+from kiln.llm import decontaminate, encoding, quality, sharding, simhash, toxicity
 from kiln.session import new_output_dir
 from kiln.sources.tables import read_table
 
@@ -70,3 +72,20 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def encode_and_decode(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text decoded from them."""
+    ranks = encoding.read_ranks(ranks_path or tokenizer_file("byte_bpe_50k.tiktoken"))
+    encoded = encoding.encode_documents(read_table(spark, folder, "documents"), ranks)
+    return encoding.decode_documents(encoded, ranks).select(
+        F.col("id").alias("doc_id"),
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
