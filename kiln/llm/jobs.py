@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import decontaminate, encoding, quality, sharding, simhash, toxicity
+from kiln.llm import decontaminate, encoding, quality, sharding, simhash, token_counts, toxicity
 from kiln.session import new_output_dir
 from kiln.sources.tables import read_table
 
@@ -89,3 +89,12 @@ def encode_and_decode(spark: SparkSession, folder: str, ranks_path: str | None =
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def count_document_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 2,048 tokens."""
+    vocabulary = token_counts.read_vocabulary(tokenizer_path or tokenizer_file("word_bpe_49k.json"))
+    counted = token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary, budget=2048)
+    return counted.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"), "fitting_chars"
+    )

@@ -39,14 +39,19 @@ def character_classes() -> np.ndarray:
     return table
 
 
-def _contractions(characters: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Length of the ending after each apostrophe in ``at``: s, t, m, d, re, ve, ll, or 0 for none."""
+def contraction_lengths(characters: np.ndarray, quotes: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The apostrophes that take an ending with them, and the ending's length.
+
+    Endings are s, t, m, d, re, ve and ll.  ``edge`` marks where texts start, and the end of the last.
+    """
     padded = np.append(characters, [0, 0])
-    one, two = padded[at + 1], padded[at + 2]
+    one, two = padded[quotes + 1], padded[quotes + 2]
     length = np.isin(one, [ord(c) for c in "stmd"]).astype(np.int64)
     for pair in ("re", "ve", "ll"):
         length[(one == ord(pair[0])) & (two == ord(pair[1]))] = 2
-    return length
+    within = np.append(edge, [True, True])
+    length[within[quotes + 1] | (length == 2) & within[quotes + 2]] = 0
+    return quotes[length > 0], length[length > 0]
 
 
 def split_pretokens(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -71,11 +76,8 @@ def split_pretokens(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.
     joined[1:] = before_word[:-1] & (characters[:-1] == ord(" "))
     starts = (changes & ~joined) | before_word
 
-    quotes = np.flatnonzero((characters == ord("'")) & changes & ~joined & ~closes)
-    length = _contractions(characters, quotes)
-    within = np.append(edge, [True, True])
-    length[(length == 2) & within[quotes + 2]] = 0
-    quotes, length = quotes[length > 0], length[length > 0]
+    quotes = np.flatnonzero((characters == ord("'")) & changes & ~joined)
+    quotes, length = contraction_lengths(characters, quotes, edge)
     after = quotes + length + 1
     starts[quotes + 1] = False
     starts[after[after < len(characters)]] = True
