@@ -7,10 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import decontaminate, encoding, quality, sharding, simhash, token_counts, toxicity
+from kiln.llm import decontaminate, encoding, quality, sharding, simhash, token_counts, toxicity, url_rules
 from kiln.session import new_output_dir
 from kiln.sources.tables import read_table
 
+#: Host, path and verdict of the rules for crawled pages.
+PAGE_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
 
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-copy group of every document (three-word shingles, three bits)."""
@@ -98,3 +106,9 @@ def count_document_tokens(spark: SparkSession, folder: str, tokenizer_path: str
     return counted.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"), "fitting_chars"
     )
+
+
+def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL; pages that none fits are allowed."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), rules).withColumnRenamed("id", "page_id")
