@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import decontaminate, encoding, quality, sharding, simhash, token_counts, toxicity, url_rules
+from kiln.llm import decontaminate, encoding, quality, sharding, simhash, token_counts, toxicity, url_rules, warc
 from kiln.session import new_output_dir
 from kiln.sources.tables import read_table
 
@@ -112,3 +112,22 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL; pages that none fits are allowed."""
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read_table(spark, folder, "pages"), rules).withColumnRenamed("id", "page_id")
+
+
+def archive_pages(spark: SparkSession, folder: str, archive_path: str | None = None) -> DataFrame:
+    """Archive every page as a WARC record, then read the archives back: one row per record.
+
+    Archives go to ``archive_path``, else to a new folder of the session's work folder.
+    """
+    pages = read_table(spark, folder, "pages")
+    archives = warc.write_archives(pages, archive_path or new_output_dir(spark, "archives"))
+    id_type = pages.schema["page_id"].dataType
+    return warc.read_archives(archives, payloads=False).select(
+        F.col("id").cast(id_type).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"),
+        "url",
+        "intact",
+    )
