@@ -22,7 +22,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = (
     (0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A),
     (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000),
-)
+)
 
 
 def character_classes() -> np.ndarray:
