@@ -31,7 +31,7 @@ EDGE = ord(" ")
 class TrainingOptions:
     """``sample_bytes`` bounds the text of each class that the model is fitted on."""
 
-    sample_bytes: int = 12 << 20
+    sample_bytes: int = 6 << 20
     buckets: int = 1 << 18
     dimensions: int = 4
     least_signal: float = 5.0
@@ -199,17 +199,17 @@ def fit(
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
     known = known.where(F.col("toxic").isin(0, 1)).distinct()
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
-    labelled = texts.join(known, "id")
-    sizes = {
-        row["toxic"]: row
-        for row in labelled.groupBy("toxic").agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("rows")).collect()
-    }
-    rows = [sizes[k]["rows"] if k in sizes else 0 for k in (0, 1)]
-    keep = [min(1.0, options.sample_bytes / max(1, sizes[k]["bytes"])) if k in sizes else 0.0 for k in (0, 1)]
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text != ''")
+    lengths = texts.select("id", F.octet_length("text").alias("bytes")).join(known, "id")
+    found = lengths.groupBy("toxic").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows")).collect()
+    total, rows = [0, 0], [0, 0]
+    for row in found:
+        total[row["toxic"]], rows[row["toxic"]] = row["bytes"], row["rows"]
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = labelled.where(draw < F.when(F.col("toxic") == 1, keep[1]).otherwise(keep[0]))
-    table = chosen.orderBy("id", "text").select("text", "toxic").toArrow().combine_chunks()
+    keep = [min(1.0, options.sample_bytes / max(1, size)) for size in total]
+    chosen = lengths.where(draw < F.when(F.col("toxic") == 1, keep[1]).otherwise(keep[0])).select("id", "toxic").distinct()
+    # Each chosen text has a byte at least, so the sample's bound also bounds how many ids are sent out.
+    table = texts.join(F.broadcast(chosen), "id").orderBy("id", "text").select("text", "toxic").toArrow()
     column = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     return train(column, table["toxic"].to_numpy().astype(np.int64), rows[1] / max(1, sum(rows)), options)
 
