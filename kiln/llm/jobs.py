@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import decontaminate, encoding, quality, sharding, simhash, token_counts, toxicity, url_rules, warc
+from kiln.llm import decontaminate, encoding, language_model, quality, sharding, simhash, token_counts, toxicity, url_rules, warc
 from kiln.session import new_output_dir
 from kiln.sources.tables import read_table
 
@@ -131,3 +131,23 @@ def archive_pages(spark: SparkSession, folder: str, archive_path: str | None = N
         "url",
         "intact",
     )
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every text by word frequencies and by a language model.
+
+    Both learn from six sevenths of the documents; the rest is held out.
+    """
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model, counts = language_model.train(documents.where(~F.coalesce(held_out, F.lit(False))))
+    scored = language_model.score_documents(documents, model, counts).withColumnRenamed("id", "doc_id")
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

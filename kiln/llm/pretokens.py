@@ -39,6 +39,17 @@ def character_classes() -> np.ndarray:
     return table
 
 
+def pack_classes(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The table as runs of equal classes, to send it to tasks."""
+    first = np.flatnonzero(np.append(True, table[1:] != table[:-1]))
+    return table[first], np.diff(np.append(first, len(table)))
+
+
+def unpack_classes(packed: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The table that ``pack_classes`` packed."""
+    return np.repeat(*packed)
+
+
 def contraction_lengths(characters: np.ndarray, quotes: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The apostrophes that take an ending with them, and the ending's length.
 

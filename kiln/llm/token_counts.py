@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.arrays import binary_array, row_sums, slices, text_bytes, word_codes
-from kiln.llm.pretokens import NUMBER, SPACE, character_classes, contraction_lengths
+from kiln.llm.pretokens import NUMBER, SPACE, character_classes, contraction_lengths, pack_classes, unpack_classes
 
 #: Words whose counts a task remembers before it starts afresh.
 REMEMBERED = 400_000
@@ -186,12 +186,10 @@ def count_tokens(
     out counts as one token and as one space.  Null texts are empty.
     """
     ids = docs.schema[id_column].dataType.simpleString()
-    classes = character_classes()
-    changes = np.flatnonzero(np.append(True, classes[1:] != classes[:-1]))
-    kinds = classes[changes]
+    classes = pack_classes(character_classes())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.repeat(kinds, np.diff(np.append(changes, 0x110000)))
+        table = unpack_classes(classes)
         known: dict[bytes, int] = {}
         for part in slices(batches, "text"):
             texts, spelled = _texts(part.column("text"), vocabulary.special)
