@@ -8,30 +8,24 @@
 3. Each block puts the ids in the places of its words.
 
 Only distinct words and compact positions are shuffled, never a row per word.
-A very common word costs one entry a block, so no key is hot.  Tokens are
-stored as little-endian unsigned 32-bit integers in a binary column.
+Tokens are stored as little-endian unsigned 32-bit integers in a binary column.
 """
 
 from __future__ import annotations
 
 import base64
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kiln.llm.arrays import slices, text_bytes, word_codes
-from kiln.llm.pretokens import PATTERN, character_classes, split_pretokens
-from kiln.session import cut_lineage
+from kiln.llm.blocks import answer_words, group_count, id_arrow_type, split_into_blocks, unpack, unpack_words
+from kiln.llm.pretokens import PATTERN, character_classes, pack_classes, split_pretokens, unpack_classes
 
-BLOCK_BYTES = 32 << 20
 #: Words whose tokens are put together at a time.
-OUTPUT_WORDS = 1 << 19
+OUTPUT_WORDS = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,117 +34,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress integers under 2**32, byte by byte of equal weight."""
-    return zstandard.ZstdCompressor(3).compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
-
-
-def _word_groups(words: pa.Array, groups: int) -> np.ndarray:
-    """Group of each word by a hash of its bytes; equal words get equal groups everywhere."""
-    data, offsets = text_bytes(words)
-    starts, lengths = offsets[:-1], np.diff(offsets)
-    place = np.arange(len(data), dtype=np.uint64) - np.repeat(starts, lengths).astype(np.uint64)
-    mixed = (data + np.uint64(1)) * (place * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0xBF58476D1CE4E5B9))
-    mixed ^= mixed >> np.uint64(31)
-    hashed = np.add.reduceat(mixed, starts) * np.uint64(0x94D049BB133111EB)
-    return ((hashed >> np.uint64(33)) % np.uint64(groups)).astype(np.int64)
-
-
-def _block_rows(ids: list, counts: np.ndarray, codes: np.ndarray, words: pa.Array, groups: int) -> Iterator[dict]:
-    """One row with the pieces of a block's documents, and one row for each group of its words."""
-    common = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
-    rank = np.empty(len(words), np.int64)
-    rank[common] = np.arange(len(words))
-    yield {"part": -1, "ids": ids, "counts": _pack(counts), "codes": _pack(rank[codes]), "words": None}
-    if not len(words):
-        return
-    words = words.take(pa.array(common))
-    group = _word_groups(words, groups)
-    order = np.argsort(group, kind="stable")
-    bounds = np.searchsorted(group[order], np.arange(groups + 1))
-    squeeze = zstandard.ZstdCompressor(3)
-    for part in np.flatnonzero(np.diff(bounds)).tolist():
-        chosen = order[bounds[part] : bounds[part + 1]]
-        data, offsets = text_bytes(words.take(pa.array(chosen)))
-        packed = squeeze.compress(data.tobytes())
-        yield {"part": part, "ids": None, "counts": _pack(np.diff(offsets)), "codes": _pack(chosen), "words": packed}
-
-
-def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(rows, schema=schema)
-
-
-def _split_into_blocks(docs: DataFrame, id_type: str, arrow_id: pa.DataType, groups: int) -> DataFrame:
-    classes = character_classes()
-    changes = np.flatnonzero(np.append(True, classes[1:] != classes[:-1]))
-    kinds = classes[changes]
-    schema = pa.schema(
-        [("block", pa.string()), ("part", pa.int32()), ("ids", pa.list_(arrow_id)), ("counts", pa.binary()), ("codes", pa.binary()), ("words", pa.binary())]
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.repeat(kinds, np.diff(np.append(changes, 0x110000)))
-
-        def block(parts: list) -> Iterator[pa.RecordBatch]:
-            ids = [i for part in parts for i in part[0]]
-            sizes = np.cumsum([0, *(len(part[3]) for part in parts)])
-            merged, words = word_codes(pa.concat_arrays([part[3] for part in parts]))
-            codes = np.concatenate([merged[sizes[k] : sizes[k + 1]][part[2]] for k, part in enumerate(parts)])
-            name = uuid.uuid4().hex
-            for row in _block_rows(ids, np.concatenate([part[1] for part in parts]), codes, words, groups):
-                yield _batch([{"block": name, **row}], schema)
-
-        held, size = [], 0
-        for part in slices(batches, "text"):
-            pieces, rows = split_pretokens(part.column("text"), table)
-            codes, words = word_codes(pieces)
-            held.append((part.column("id").to_pylist(), np.diff(rows), codes.astype(np.int32), words))
-            size += part.column("text").nbytes
-            if size >= BLOCK_BYTES:
-                yield from block(held)
-                held, size = [], 0
-        if held:
-            yield from block(held)
-
-    return docs.mapInArrow(run, f"block string, part int, ids array<{id_type}>, counts binary, codes binary, words binary")
-
-
-def _encode_words(words: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
-    """Token ids of every word asked for; rows of a group lie together, so a word is encoded once."""
-    schema = pa.schema([("block", pa.string()), ("codes", pa.binary()), ("counts", pa.binary()), ("tokens", pa.binary())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        known: dict[bytes, list[int]] = {}
-        group = None
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                if row["part"] != group:
-                    group, known = row["part"], {}
-                data, at = zstandard.ZstdDecompressor().decompress(row["words"]), 0
-                tokens, counts = [], []
-                for length in _unpack(row["counts"]).tolist():
-                    word = data[at : at + length]
-                    at += length
-                    found = known.get(word)
-                    if found is None:
-                        found = known[word] = encoder.encode_ordinary(word.decode())
-                    tokens += found
-                    counts.append(len(found))
-                packed = {"counts": _pack(np.array(counts)), "tokens": _pack(np.array(tokens))}
-                rows.append({"block": row["block"], "codes": row["codes"], **packed})
-            yield _batch(rows, schema)
-
-    dealt = words.repartition("part").sortWithinPartitions("part")
-    return dealt.mapInArrow(run, "block string, codes binary, counts binary, tokens binary")
-
-
 def encode_documents(
     docs: DataFrame,
     ranks: dict[bytes, int],
@@ -165,53 +48,50 @@ def encode_documents(
     is how many groups the distinct words are dealt to; one group's words are
     in a task's memory at a time.
     """
-    field = docs.schema[id_column]
-    id_type = field.dataType.simpleString()
-    spark = docs.sparkSession
-    groups = word_groups or 4 * max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    arrow_id = docs.select(id_column).limit(0).toArrow().schema.field(0).type
-
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    # Blocks are named at random, so they are stored before two steps read them.
-    stored = cut_lineage(_split_into_blocks(source, id_type, arrow_id, groups))
-    words = stored.where("part >= 0").select("block", "part", "codes", "counts", "words")
-    encoded = _encode_words(words, ranks, PATTERN)
-    answers = encoded.groupBy("block").agg(F.collect_list(F.struct("codes", "counts", "tokens")).alias("answers"))
-    blocks = stored.where("part < 0").select("block", "ids", "counts", "codes")
+    id_type, arrow_id = docs.schema[id_column].dataType.simpleString(), id_arrow_type(docs, id_column)
+    classes = pack_classes(character_classes())
+
+    def splitter():
+        table = unpack_classes(classes)
+        return lambda texts: (*split_pretokens(texts, table), np.empty(0))
+
+    def encoder():
+        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        group, known = None, {}
+
+        def answer(row: dict) -> tuple[np.ndarray, np.ndarray]:
+            nonlocal group, known
+            if row["part"] != group:
+                group, known = row["part"], {}
+            counts, tokens = [], []
+            for word in unpack_words(row):
+                found = known.get(word)
+                if found is None:
+                    found = known[word] = encoding.encode_ordinary(word.decode())
+                counts.append(len(found))
+                tokens += found
+            return np.array(counts), np.array(tokens)
+
+        return answer
+
     schema = pa.schema([("id", arrow_id), ("tokens", pa.binary())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                yield from _filled(row, schema)
-
-    return blocks.join(answers, "block", "left").mapInArrow(run, f"id {id_type}, tokens binary")
-
-
-def _filled(row: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The documents of a block with token ids in the places of their words."""
-    answers = [(_unpack(a["codes"]), _unpack(a["counts"]), _unpack(a["tokens"])) for a in row["answers"] or []]
-    words = sum(len(codes) for codes, _, _ in answers)
-    lengths, starts, at = np.zeros(words, np.int64), np.zeros(words, np.int64), 0
-    for codes, counts, tokens in answers:
-        lengths[codes] = counts
-        starts[codes] = at + np.cumsum(counts) - counts
-        at += len(tokens)
-    tokens = np.concatenate([a[2] for a in answers]).astype("<u4") if answers else np.empty(0, "<u4")
-
-    codes = _unpack(row["codes"])
-    bounds = np.append(0, np.cumsum(_unpack(row["counts"])))
-    first = 0
-    while first < len(row["ids"]):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + OUTPUT_WORDS, side="right")) - 1)
-        part = codes[bounds[first] : bounds[last]]
-        ends = np.append(0, np.cumsum(lengths[part]))
-        data = tokens[np.arange(ends[-1]) + np.repeat(starts[part] - ends[:-1], lengths[part])].tobytes()
-        cuts = (4 * ends[bounds[first : last + 1] - bounds[first]]).tolist()
-        texts = [data[a:b] for a, b in zip(cuts, cuts[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(row["ids"][first:last], schema.field(0).type), pa.array(texts, pa.binary())], schema=schema)
-        first = last
+    def fill(row: dict, sizes: np.ndarray, starts: np.ndarray, tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
+        codes, ids = unpack(row["codes"]), row["ids"]
+        bounds = np.append(0, np.cumsum(unpack(row["counts"]), dtype=np.int64))
+        first = 0
+        while first < len(ids):
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + OUTPUT_WORDS, side="right")) - 1)
+            part = codes[bounds[first] : bounds[last]]
+            ends = np.append(0, np.cumsum(sizes[part]))
+            data = tokens[np.arange(ends[-1]) + np.repeat(starts[part] - ends[:-1], sizes[part])].astype("<u4").tobytes()
+            cuts = (4 * ends[bounds[first : last + 1] - bounds[first]]).tolist()
+            texts = pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(ids[first:last], arrow_id), texts], schema=schema)
+            first = last
+
+    rows = split_into_blocks(docs, id_column, text_column, splitter, word_groups or group_count(docs))
+    return answer_words(rows, id_type, arrow_id, encoder, fill, f"id {id_type}, tokens binary")
 
 
 def decode_documents(tokens: DataFrame, ranks: dict[bytes, int], token_column: str = "tokens") -> DataFrame:
