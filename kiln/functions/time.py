@@ -55,7 +55,8 @@ def _parse_with(text: Column, pattern: str, groups: tuple) -> Column:
         return F.regexp_extract(text, pattern, i).cast("int")
 
     y, mo, d, h, mi, s = (part(i) for i in groups)
-    return F.try_make_timestamp(y, mo, d, h, mi, s.cast("decimal(8,6)"), F.lit("UTC"))
+    # Spark takes second 60 for the next minute; no clock time has it.
+    return F.when(s < 60, F.try_make_timestamp(y, mo, d, h, mi, s.cast("decimal(8,6)"), F.lit("UTC")))
 
 
 def parse_order_time(text: Column | str) -> Column:
@@ -90,4 +91,4 @@ def iso_instant(text: Column | str) -> Column:
         part(6).cast("decimal(8,6)"),
         F.lit("UTC"),
     )
-    return F.when(t.rlike(pattern), stamp)
+    return F.when(t.rlike(pattern) & (part(6).try_cast("double") < 60), stamp)

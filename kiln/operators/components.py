@@ -49,7 +49,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of the undirected graph ``edges(u, v)`` to its component.
 
     ``u`` and ``v`` must be of one orderable type; self-loops give isolated
@@ -60,12 +60,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
     e = e.where(F.col("u") != F.col("v"))
     e = cut_lineage(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    for _ in range(max_rounds):
+    while not _is_star_forest(e):
         e = cut_lineage(_small_star(_large_star(e)))
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     # Every edge now points from a node to its component's least node.
     labels = e.groupBy("u").agg(F.min("v").alias("component"))
     out = nodes.join(labels, nodes["node"] == labels["u"], "left")

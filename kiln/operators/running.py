@@ -41,33 +41,31 @@ def running_metrics(
         .withColumn("__rnn", F.count(value).over(upto))
     )
 
-    # One row per key and day: counts, sum and the day's last two values.
-    tail_item = F.struct(F.struct(*order).alias("o"), F.col(value).alias("v"))
-    days = base.groupBy(key, "__day").agg(
+    # One row per key and day: counts, sum and the day's last two values.  A
+    # key's days are few (one per active day), so the per-key pass is small.
+    at = F.struct(*order)
+    days = rows.groupBy(key, "__day").agg(
         F.count(F.lit(1)).alias("__n"),
         F.sum(value).alias("__s"),
         F.count(value).alias("__nn"),
-        F.slice(F.array_sort(F.collect_list(tail_item)), -2, 2).alias("__tail"),
+        F.max_by(value, at).alias("__last"),
+        F.max_by("__p1", at).alias("__second"),
     )
-    # array_sort keeps at most the day's rows; only its last two survive.  A
-    # key's days are few (one per active day), so the per-key pass is small.
     key_w = Window.partitionBy(key).orderBy("__day")
     before = key_w.rowsBetween(Window.unboundedPreceding, -1)
-    # Earlier days each hold at least one row, so the two days before hold
-    # the two rows before this day.
-    two_before = key_w.rowsBetween(-2, -1)
+    # Where the day before has one row only, the second value is that of the day before it.
+    second = F.when(F.lag("__n").over(key_w) >= 2, F.lag("__second").over(key_w)).otherwise(F.lag("__last", 2).over(key_w))
     days = days.select(
         key,
         "__day",
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__n_before"),
         F.sum("__s").over(before).alias("__s_before"),
         F.coalesce(F.sum("__nn").over(before), F.lit(0)).alias("__nn_before"),
-        F.flatten(F.collect_list("__tail").over(two_before)).alias("__prev_tail"),
+        F.lag("__last").over(key_w).alias("__last1"),
+        second.alias("__last2"),
     )
     j = rows.join(days, [key, "__day"], "inner")
-    tail = F.col("__prev_tail")
-    last1 = F.when(F.size(tail) >= 1, F.element_at(tail, -1).getField("v"))
-    last2 = F.when(F.size(tail) >= 2, F.element_at(tail, -2).getField("v"))
+    last1, last2 = F.col("__last1"), F.col("__last2")
     prev1 = F.when(F.col("__rn") >= 2, F.col("__p1")).otherwise(last1)
     prev2 = (
         F.when(F.col("__rn") >= 3, F.col("__p2")).when(F.col("__rn") == 2, last1).otherwise(last2)

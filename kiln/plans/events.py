@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from kiln.functions import collapse_whitespace, utc_date, utc_month
 from kiln.operators.components import connected_components
 from kiln.operators.sessions import assign_sessions
 from kiln.session import new_output_dir
-from kiln.sources.tables import read_table
+from kiln.sources.tables import read_table, rebalanced_by
 
 EVENT_COLUMNS = [
     "event_id",
@@ -39,6 +40,13 @@ EVENT_COLUMNS = [
 # The event types the shop's clients send.
 EVENT_TYPES = ["page_view", "product_view", "search", "add_to_cart", "checkout", "purchase", "login", "error"]
 
+MART_COLUMNS = ["event_date", "event_type", "deliveries", "logged_in", "first_event", "last_event"]
+
+WIDE_COLUMNS = {"page_url", "payload", "device", "tags"}
+
+PAYLOAD_FIELDS = ["query", "results", "product_id", "qty", "currency", "code", "message", "referrer"]
+TEXT_FIELDS = {"query", "currency", "message", "referrer"}
+
 SESSION_GAP_SECONDS = 30 * 60
 
 # Declared schema of the JSON payload (the union of all event types' fields).
@@ -68,29 +76,26 @@ PAYLOAD_SCHEMA = T.StructType(
 def first_deliveries(events: DataFrame) -> DataFrame:
     """One row per event_id: its earliest delivery, columns unchanged.
 
-    A grouped ``min_by`` rather than a ranking window: the aggregate combines
-    map-side and never sorts the whole table.
+    A grouped minimum rather than a ranking window: the aggregate combines
+    map-side and never sorts the whole table.  Of deliveries received at the
+    same instant the one with the least columns counts (nulls first), so the
+    choice never depends on the row order.
     """
-    others = [c for c in events.columns if c != "event_id"]
-    flat = [c for c in others if c not in ("received_at", "device", "tags")]
-    # Deliveries received at the same instant are told apart by their other
-    # columns (nulls first), so the choice never depends on the row order.
-    tie = [
-        F.col("device").isNotNull(),
-        F.col("device.os"),
-        F.col("device.app_version"),
-        F.col("device.screen_width"),
-        F.col("tags").isNotNull(),
-        F.array_join("tags", "\u0001"),
-    ]
-    first = events.groupBy("event_id").agg(
-        F.min_by(F.struct(*others), F.struct("received_at", *flat, *tie)).alias("__e")
-    )
-    return first.select("event_id", *[F.col(f"__e.{c}").alias(c) for c in others]).select(*events.columns)
+    others = ["received_at", *(c for c in events.columns if c not in ("event_id", "received_at"))]
+    first = events.groupBy("event_id").agg(F.min(F.struct(*others)).alias("__e"))
+    return first.select(*[c if c == "event_id" else F.col(f"__e.{c}").alias(c) for c in events.columns])
+
 
+def distinct_events(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The first delivery of every event.
 
-def distinct_events(spark: SparkSession, folder: str) -> DataFrame:
-    return first_deliveries(read_table(spark, folder, "tracking_events"))
+    With ``columns``, the wide columns (page address, payload, device, tags)
+    are only read if named.
+    """
+    events = read_table(spark, folder, "tracking_events")
+    if columns:
+        events = events.select([c for c in events.columns if c not in WIDE_COLUMNS or c in columns])
+    return first_deliveries(events)
 
 
 def parse_payload(payload: Column) -> Column:
@@ -149,38 +154,75 @@ def daily_event_type_pivot(spark: SparkSession, folder: str) -> DataFrame:
     A single aggregation with one conditional count per declared type (what
     ``pivot`` with a value list plans to), so the data is read once.
     """
-    ev = distinct_events(spark, folder).select(utc_date("event_time").alias("event_date"), "event_type")
+    ev = distinct_events(spark, folder, "event_time", "event_type").select(
+        utc_date("event_time").alias("event_date"), "event_type"
+    )
     counts = [F.count_if(F.col("event_type") == F.lit(t)).alias(t) for t in EVENT_TYPES]
     return ev.groupBy("event_date").agg(*counts, F.count(F.lit(1)).alias("total"))
 
 
+def _published_mart(spark: SparkSession, target: str) -> tuple[int, dt.datetime | None]:
+    """Current version of a stored mart, and the arrival time up to which rows are folded in; (0, None) before the first."""
+    try:
+        published = spark.read.parquet(f"{target}/published").groupBy().agg(
+            F.max(F.struct("version", F.unix_micros("upto").alias("upto"))).alias("last")
+        )
+        last = published.first()["last"]
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return 0, None
+        raise
+    return last["version"], dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=last["upto"])
+
+
+def read_event_mart(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of a stored mart."""
+    version, _ = _published_mart(spark, target)
+    return spark.read.parquet(f"{target}/versions/v{version}").select(*MART_COLUMNS)
+
+
+def fold_arrivals(spark: SparkSession, events: DataFrame, target: str, before: dt.datetime) -> None:
+    """Fold all rows that arrived before ``before`` and are not in the stored mart yet into it.
+
+    The folded mart becomes the current version only once it is written, and
+    its arrival time is stored with it.  So a fold that breaks off changes
+    nothing, and folding the same rows again adds nothing.
+    """
+    version, folded = _published_mart(spark, target)
+    if folded is not None and before <= folded:
+        return
+    delta = events.where(F.col("received_at") < F.lit(before))
+    if folded is not None:
+        delta = delta.where(F.col("received_at") >= F.lit(folded))
+        mart = fold_event_mart(read_event_mart(spark, target), delta)
+    else:
+        mart = daily_event_mart(delta)
+    # An unfinished write of this version, if any, is not published and is replaced.
+    mart.write.mode("overwrite").parquet(f"{target}/versions/v{version + 1}")
+    row = spark.createDataFrame([(version + 1, before)], "version int, upto timestamp")
+    row.coalesce(1).write.mode("append").parquet(f"{target}/published")
+
+
 def refresh_daily_event_mart(
     spark: SparkSession,
     folder: str,
     cut: dt.datetime = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc),
     target: str | None = None,
 ) -> DataFrame:
-    """Build the mart from rows received before ``cut``, then fold in the rest.
-
-    The stored mart and each folded version are written to their own new
-    folders (a version is never written over a path the plan reads); the
-    returned frame reads the latest version, which equals a full rebuild.
-    """
+    """Store the mart of the rows received before ``cut``, fold in the rest, and return the current version."""
     target = target or new_output_dir(spark, "daily_event_mart")
     events = read_table(spark, folder, "tracking_events")
-    before = events.where(F.col("received_at") < F.lit(cut))
-    delta = events.where(F.col("received_at") >= F.lit(cut))
-    daily_event_mart(before).write.mode("errorifexists").parquet(f"{target}/v1")
-    stored = spark.read.parquet(f"{target}/v1")
-    fold_event_mart(stored, delta).write.mode("errorifexists").parquet(f"{target}/v2")
-    return spark.read.parquet(f"{target}/v2").select(
-        "event_date", "event_type", "deliveries", "logged_in", "first_event", "last_event"
-    )
+    fold_arrivals(spark, events, target, cut)
+    micros = events.agg(F.unix_micros(F.max("received_at"))).first()[0]
+    if micros is not None:
+        latest = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros + 1)
+        fold_arrivals(spark, events, target, latest)
+    return read_event_mart(spark, target)
 
 
 def sessionize_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct event with its device session (30 minutes of inactivity ends one)."""
-    ev = distinct_events(spark, folder).select("event_id", "anonymous_id", "event_time")
+    ev = distinct_events(spark, folder, "anonymous_id", "event_time")
     out = assign_sessions(ev, "anonymous_id", "event_time", SESSION_GAP_SECONDS)
     return out.select("event_id", "anonymous_id", "event_time", "session_start", "session_index")
 
@@ -191,7 +233,9 @@ def funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
     Two aggregations: per (day, device) flags first, then sums per day, so no
     distinct count expands the input.
     """
-    ev = distinct_events(spark, folder).select(utc_date("event_time").alias("day"), "anonymous_id", "event_type")
+    ev = distinct_events(spark, folder, "event_time", "anonymous_id", "event_type").select(
+        utc_date("event_time").alias("day"), "anonymous_id", "event_type"
+    )
     steps = ["product_view", "add_to_cart", "checkout", "purchase"]
     per_device = ev.groupBy("day", "anonymous_id").agg(
         *[F.max((F.col("event_type") == F.lit(s)).cast("int")).alias(s) for s in steps]
@@ -272,7 +316,9 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_search_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most searched normalised terms of each UTC month."""
-    ev = distinct_events(spark, folder).where(F.col("event_type") == "search")
+    ev = distinct_events(spark, folder, "event_time", "event_type", "payload", "anonymous_id").where(
+        F.col("event_type") == "search"
+    )
     terms = ev.select(utc_month("event_time").alias("month"), search_term(F.col("payload")).alias("term"), "anonymous_id")
     per = terms.where(F.col("term").isNotNull()).groupBy("month", "term").agg(
         F.count(F.lit(1)).alias("searches"), F.count_distinct("anonymous_id").alias("devices")
@@ -284,7 +330,7 @@ def top_search_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
 
 def daily_activity_gap_filled(spark: SparkSession, folder: str) -> DataFrame:
     """Events per logged-in account and day over its active span, gaps filled with 0."""
-    ev = distinct_events(spark, folder).where(F.col("account_id").isNotNull())
+    ev = distinct_events(spark, folder, "event_time", "account_id").where(F.col("account_id").isNotNull())
     daily = ev.groupBy("account_id", utc_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("events"))
     spans = daily.groupBy("account_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     days = spans.select("account_id", F.explode(F.sequence("first_day", "last_day")).alias("day"))
@@ -321,13 +367,23 @@ def profile_events_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_event_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Payload and device fields as columns, one row per purchased item (events without items kept)."""
-    ev = distinct_events(spark, folder).select(
-        "event_id", "event_type", parse_payload(F.col("payload")).alias("p"), "device"
+    ev = distinct_events(spark, folder, "event_type", "payload", "device").select(
+        "event_id",
+        "event_type",
+        parse_payload(F.col("payload")).alias("p"),
+        F.try_parse_json("payload").alias("typed"),
+        "device",
     )
+
+    def text_field(name: str) -> Column:
+        # Spark would turn a number or an object into text.
+        kind = F.schema_of_variant(F.try_variant_get("typed", f"$.{name}", "variant"))
+        return F.when(kind == "STRING", F.col(f"p.{name}")).alias(name)
+
     flat = ev.select(
         "event_id",
         "event_type",
-        *[F.col(f"p.{f}").alias(f) for f in ["query", "results", "product_id", "qty", "currency", "code", "message", "referrer"]],
+        *[text_field(f) if f in TEXT_FIELDS else F.col(f"p.{f}").alias(f) for f in PAYLOAD_FIELDS],
         F.col("device.os").alias("os"),
         F.col("device.app_version").alias("app_version"),
         F.col("device.screen_width").alias("screen_width"),
@@ -351,25 +407,14 @@ def read_events_range(
     return event_range(read_table(spark, folder, "tracking_events"), start, end)
 
 
-def write_events_partitioned(
-    spark: SparkSession, folder: str, target: str | None = None, files_per_day: int = 4
-) -> DataFrame:
+def write_events_partitioned(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write all tracking rows partitioned by UTC event date; return the folder read back.
 
-    Rows are spread over ``files_per_day`` writer tasks per date by a hash of
-    the event id, so a busy date is not written by one task and each task
-    writes few partition folders.
+    Each writer task gets few dates, and a busy date is split over several.
     """
     target = target or new_output_dir(spark, "tracking_events_by_day")
     ev = read_table(spark, folder, "tracking_events").withColumn("event_date", utc_date("event_time"))
-    spread = F.pmod(F.xxhash64("event_id"), F.lit(files_per_day))
-    (
-        ev.repartition("event_date", spread)
-        .sortWithinPartitions("event_date")
-        .write.mode("errorifexists")
-        .partitionBy("event_date")
-        .parquet(target)
-    )
+    rebalanced_by(ev, "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(target)
     return spark.read.parquet(target).select(*EVENT_COLUMNS, "event_date")
 
 

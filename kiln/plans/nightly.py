@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from kiln.functions import utc_date
 from kiln.plans import accounts, events, lines, order_loads, partners
 from kiln.session import cut_lineage, new_output_dir
-from kiln.sources.tables import read_table
+from kiln.sources.tables import read_table, rebalanced_by
 
 UTC = dt.timezone.utc
 
@@ -72,7 +72,7 @@ def nightly_warehouse_load(spark: SparkSession, folder: str, warehouse: str | No
     snapshots = read_table(spark, folder, "account_snapshots")
     order_table = f"{wh}/orders"
     low = order_loads.read_cursor(spark, order_table)
-    high = feed.agg(F.max("ingested_at")).first()[0]
+    high = order_loads.latest_arrival(feed)
     if high is not None and (low is None or high > low):
         order_loads.load_orders_window(spark, feed, snapshots, order_table, low, high)
         report.append(_count(spark, "orders", f"{order_table}/orders"))
@@ -109,9 +109,7 @@ def nightly_warehouse_load(spark: SparkSession, folder: str, warehouse: str | No
     # 4. events
     ev_table = f"{wh}/events/run={run}"
     ev = events.distinct_events(spark, folder).withColumn("event_date", utc_date("event_time"))
-    ev.repartition("event_date", F.pmod(F.xxhash64("event_id"), F.lit(4))).write.mode("errorifexists").partitionBy(
-        "event_date"
-    ).parquet(ev_table)
+    rebalanced_by(ev, "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(ev_table)
     report.append(_count(spark, "events", ev_table))
     ev_mart = f"{wh}/daily_event_mart/run={run}"
     events.daily_event_mart(spark.read.parquet(ev_table)).write.mode("errorifexists").parquet(ev_mart)

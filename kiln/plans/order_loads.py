@@ -34,6 +34,7 @@ from kiln.plans.orders import (
     order_rules,
 )
 from kiln.session import new_output_dir
+from kiln.sources.bodies import is_json_object
 from kiln.sources.tables import read_table, rebalanced_by
 
 UTC = dt.timezone.utc
@@ -60,6 +61,11 @@ def window_name(low, high) -> str:
     return f"window={_token(low)}_{_token(high)}"
 
 
+def latest_arrival(feed: DataFrame) -> dt.datetime | None:
+    """When the newest row of the order feed arrived."""
+    return _instant(feed.agg(F.unix_micros(F.max("ingested_at"))).first()[0])
+
+
 def load_orders_window(
     spark: SparkSession, feed: DataFrame, snapshots: DataFrame, table: str, low, high
 ) -> None:
@@ -112,9 +118,9 @@ def load_orders_incremental(
     table = table or new_output_dir(spark, "orders_table")
     feed = read_table(spark, folder, "order_feed")
     snapshots = read_table(spark, folder, "account_snapshots")
-    latest_arrival = _instant(feed.agg(F.unix_micros(F.max("ingested_at"))).first()[0])
+    latest = latest_arrival(feed)
     load_orders_window(spark, feed, snapshots, table, read_cursor(spark, table), cut)
-    load_orders_window(spark, feed, snapshots, table, read_cursor(spark, table), max(latest_arrival, cut))
+    load_orders_window(spark, feed, snapshots, table, read_cursor(spark, table), max(latest, cut))
     return read_orders_table(spark, table)
 
 
@@ -192,7 +198,7 @@ def data_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     distinct_ids = ev.select("event_id").distinct().agg(F.count(F.lit(1)).alias("ids"))
     ev_counts = ev.agg(
         F.count(F.lit(1)).alias("checked"),
-        F.count_if(F.col("payload").isNotNull() & F.json_object_keys("payload").isNull()).alias("bad_payload"),
+        F.count_if(F.col("payload").isNotNull() & ~is_json_object(F.col("payload"))).alias("bad_payload"),
         F.count_if(F.col("received_at") < F.col("event_time")).alias("clock_skew"),
         F.lit(1).alias("__k"),
     ).join(F.broadcast(distinct_ids.withColumn("__k", F.lit(1))), "__k")

@@ -17,6 +17,7 @@ from kiln.functions import (
 )
 from kiln.operators.dedupe import keep_latest
 from kiln.operators.quality import key_exists, validate_rows
+from kiln.session import new_output_dir
 from kiln.sources.tables import read_table
 
 # Accepted order currencies and statuses.
@@ -148,10 +149,19 @@ def fill_order_markers(spark: SparkSession, folder: str) -> DataFrame:
     return feed.select(*cols)
 
 
-def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Every typed order row with the names of the order rules it breaks."""
+def validate_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every typed order row with the names of the order rules it breaks.
+
+    Rows are written below ``target``: valid ones to ``kind=valid``, the others to
+    ``kind=rejects``.  The returned frame reads both back.
+    """
+    target = target or new_output_dir(spark, "checked_orders")
     feed = read_table(spark, folder, "order_feed")
-    return check_orders(conform_orders(feed), read_table(spark, folder, "account_snapshots"))
+    checked = check_orders(conform_orders(feed), read_table(spark, folder, "account_snapshots"))
+    # One write checks each row once and still gives each kind a folder of its own.
+    kind = F.when(F.col("is_valid"), "valid").otherwise("rejects")
+    checked.withColumn("kind", kind).write.partitionBy("kind").parquet(target)
+    return spark.read.parquet(target).select(checked.columns)
 
 
 def dedupe_order_feed_latest(spark: SparkSession, folder: str) -> DataFrame:

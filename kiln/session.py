@@ -27,6 +27,13 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def _local_folder(spark: SparkSession, key: str) -> str:
+    """A fresh temporary folder; only for a local session, where driver and executors are one machine."""
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError(f"set {key} to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="kiln-")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting a local one only if unset."""
     folder = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
@@ -34,7 +41,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(folder)
         return folder
-    folder = tempfile.mkdtemp(prefix="kiln-ckpt-")
+    folder = _local_folder(spark, "spark.checkpoint.dir")
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
@@ -47,7 +54,7 @@ def work_dir(spark: SparkSession) -> str:
     ckpt = _conf(spark, "spark.checkpoint.dir")
     if ckpt:
         return ckpt.rstrip("/") + "/kiln-work"
-    folder = tempfile.mkdtemp(prefix="kiln-work-")
+    folder = _local_folder(spark, _WORK_KEY)
     spark.conf.set(_WORK_KEY, folder)
     return folder
 
