@@ -165,7 +165,8 @@ def _frequent_words(counts: DataFrame, number: int) -> list[tuple[bytes, int]]:
         for batch in batches:
             for row in batch.to_pylist():
                 ranked = sorted(zip((-_times(row["counts"])).tolist(), unpack_words(row), strict=True))[:number]
-                yield pa.RecordBatch.from_pydict({"word": [w for _, w in ranked], "times": [-t for t, _ in ranked]})
+                first = [{"word": word, "times": -times} for times, word in ranked]
+                yield pa.RecordBatch.from_pylist(first, schema=pa.schema([("word", pa.binary()), ("times", pa.int64())]))
 
     named = counts.select("sizes", "words", "counts").mapInArrow(run, "word binary, times long")
     return [(bytes(row["word"]), row["times"]) for row in named.orderBy(F.desc("times"), "word").limit(number).collect()]
@@ -180,8 +181,8 @@ def _class_masses(counts: DataFrame, frequent: list[bytes], shared: int) -> np.n
             for row in batch.to_pylist():
                 words = pa.array(unpack_words(row), pa.large_binary())
                 rest = ~pc.is_in(words, value_set=apart).to_numpy(zero_copy_only=False)
-                mass = np.bincount(_word_keys(words, shared)[1][rest], (_times(row["counts"]) + 1)[rest], shared)
-                yield pa.RecordBatch.from_pydict({"class": np.arange(shared), "mass": mass})
+                mass = np.bincount(_word_keys(words, shared)[1][rest], (_times(row["counts"]) + 1.0)[rest], shared)
+                yield pa.RecordBatch.from_pydict({"class": np.arange(shared), "mass": mass.astype(float)})
 
     rows = counts.select("sizes", "words", "counts").mapInArrow(run, "class long, mass double")
     masses = np.ones(shared)
