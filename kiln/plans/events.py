@@ -11,6 +11,7 @@ aggregates are partial first).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -161,16 +162,16 @@ def daily_event_type_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return ev.groupBy("event_date").agg(*counts, F.count(F.lit(1)).alias("total"))
 
 
-def _published_mart(spark: SparkSession, target: str) -> tuple[int, dt.datetime | None]:
-    """Current version of a stored mart, and the arrival time up to which rows are folded in; (0, None) before the first."""
+def _published_mart(spark: SparkSession, target: str) -> tuple[str | None, dt.datetime | None]:
+    """Current version of a stored mart, and the arrival time up to which rows are folded in; nulls before the first."""
     try:
-        published = spark.read.parquet(f"{target}/published").groupBy().agg(
-            F.max(F.struct("version", F.unix_micros("upto").alias("upto"))).alias("last")
+        published = spark.read.parquet(f"{target}/published").agg(
+            F.max(F.struct(F.unix_micros("upto").alias("upto"), "version")).alias("last")
         )
         last = published.first()["last"]
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error):
-            return 0, None
+            return None, None
         raise
     return last["version"], dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=last["upto"])
 
@@ -178,7 +179,7 @@ def _published_mart(spark: SparkSession, target: str) -> tuple[int, dt.datetime
 def read_event_mart(spark: SparkSession, target: str) -> DataFrame:
     """The current version of a stored mart."""
     version, _ = _published_mart(spark, target)
-    return spark.read.parquet(f"{target}/versions/v{version}").select(*MART_COLUMNS)
+    return spark.read.parquet(f"{target}/versions/{version}").select(*MART_COLUMNS)
 
 
 def fold_arrivals(spark: SparkSession, events: DataFrame, target: str, before: dt.datetime) -> None:
@@ -188,7 +189,7 @@ def fold_arrivals(spark: SparkSession, events: DataFrame, target: str, before: d
     its arrival time is stored with it.  So a fold that breaks off changes
     nothing, and folding the same rows again adds nothing.
     """
-    version, folded = _published_mart(spark, target)
+    _, folded = _published_mart(spark, target)
     if folded is not None and before <= folded:
         return
     delta = events.where(F.col("received_at") < F.lit(before))
@@ -197,9 +198,9 @@ def fold_arrivals(spark: SparkSession, events: DataFrame, target: str, before: d
         mart = fold_event_mart(read_event_mart(spark, target), delta)
     else:
         mart = daily_event_mart(delta)
-    # An unfinished write of this version, if any, is not published and is replaced.
-    mart.write.mode("overwrite").parquet(f"{target}/versions/v{version + 1}")
-    row = spark.createDataFrame([(version + 1, before)], "version int, upto timestamp")
+    version = uuid.uuid4().hex
+    mart.write.parquet(f"{target}/versions/{version}")
+    row = spark.createDataFrame([(version, before)], "version string, upto timestamp")
     row.coalesce(1).write.mode("append").parquet(f"{target}/published")
 
 
