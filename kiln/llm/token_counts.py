@@ -78,12 +78,26 @@ class Vocabulary:
                 return token, start
         raise ValueError(f"the vocabulary lacks a byte of {word!r}")
 
-    def prefix_counts(self, word: bytes, every: bool = True) -> list[int]:
-        """Tokens of each prefix of ``word`` (from one byte on) as a whole word; only the last unless ``every``."""
+    def word_counts(self, words: list[bytes]) -> Iterator[int]:
+        """Tokens of each word.  In sorted order, what a word shares with the one before is not worked out again."""
+        last, counts, before = [-1], [0], b""
+        for word in words:
+            shared, most = 0, min(len(before), len(word)) - 1
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
+            del last[shared + 1 :], counts[shared + 1 :]
+            for end in range(shared + 1, len(word)):
+                token, start = self.last_token(word, end, last, self.inner)
+                last.append(token)
+                counts.append(counts[start] + 1)
+            yield counts[self.last_token(word, len(word), last, self.final)[1]] + 1
+            before = word
+
+    def prefix_counts(self, word: bytes) -> list[int]:
+        """Tokens of each prefix of ``word`` (from one byte on) as a whole word."""
         last, counts, closed = [-1], [0], []
         for end in range(1, len(word) + 1):
-            if every or end == len(word):
-                closed.append(counts[self.last_token(word, end, last, self.final)[1]] + 1)
+            closed.append(counts[self.last_token(word, end, last, self.final)[1]] + 1)
             if end < len(word):
                 token, start = self.last_token(word, end, last, self.inner)
                 last.append(token)
@@ -196,12 +210,10 @@ def count_tokens(
             pieces, rows, first = split_pieces(pa.array(texts, pa.large_string()), table)
             codes, words = word_codes(pieces)
             known = known if len(known) < REMEMBERED else {}
-            counts = np.empty(len(words), np.int64)
-            for i, word in enumerate(words.to_pylist()):
-                count = known.get(word)
-                if count is None:
-                    count = known[word] = vocabulary.prefix_counts(word, every=False)[0]
-                counts[i] = count
+            listed = words.to_pylist()
+            fresh = sorted(word for word in listed if word not in known)
+            known.update(zip(fresh, vocabulary.word_counts(fresh), strict=True))
+            counts = np.fromiter(map(known.__getitem__, listed), np.int64, len(listed))
             per_piece = counts[codes]
             total = row_sums(per_piece, rows) + spelled
             fitting = np.array([len(text) for text in texts], np.int64)
