@@ -10,7 +10,7 @@ cheap; the few extract dates are handled as a tiny broadcast table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions import clean_email, collapse_whitespace, trim_ws
@@ -262,6 +262,33 @@ def reconcile_crm_billing(spark: SparkSession, folder: str) -> DataFrame:
     return count_multiset(proj(latest), proj(billing), ["account_id", "email", "country_code", "segment"])
 
 
+def build_master_accounts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One record per account from CRM and billing: of each column, the newest value that is known.
+
+    Of values as new as each other the smallest wins.  The table is written to
+    ``target`` and read back.
+    """
+    target = target or new_output_dir(spark, "master_accounts")
+    both = ["email", "full_name", "country_code", "segment", "credit_limit"]
+    _, crm = extract_of(read_table(spark, folder, "account_snapshots"), "latest")
+    crm = crm.select("account_id", *both, "phone", "city", F.col("updated_at").alias("known_at"), F.lit(True).alias("crm"))
+    billing = billing_current(billing_state(read_table(spark, folder, "account_changes")))
+    billing = billing.select("account_id", *both, "status", F.col("changed_at").alias("known_at"), F.lit(False).alias("crm"))
+    rows = crm.unionByName(billing, allowMissingColumns=True)
+    rows = rows.withColumn("email", F.lower(trim_ws("email"))).withColumn("full_name", collapse_whitespace("full_name"))
+
+    def newest(name: str) -> Column:
+        value = F.struct((-F.unix_micros("known_at")).alias("age"), F.col(name).alias("value"))
+        return F.min(F.when(F.col(name).isNotNull(), value))["value"].alias(name)
+
+    columns = ["email", "full_name", "phone", "country_code", "city", "segment", "credit_limit", "status"]
+    master = rows.groupBy("account_id").agg(
+        *map(newest, columns), F.max("crm").alias("in_crm"), F.max(~F.col("crm")).alias("in_billing")
+    )
+    master.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def account_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts linked by a shared cleaned email or phone (7+ digits), as clusters.
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from kiln.functions import collapse_whitespace, utc_date, utc_month
 from kiln.operators.components import connected_components
+from kiln.operators.lookups import lookup_as_of
 from kiln.operators.sessions import assign_sessions
 from kiln.session import new_output_dir
 from kiln.sources.tables import read_table, rebalanced_by
@@ -287,6 +288,20 @@ def identity_stitching(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def attribute_purchases_to_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly purchases and buyers by the last campaign that the buyer's device came through (null: none)."""
+    ev = read_table(spark, folder, "tracking_events")
+    # A parameter follows "?" or "&"; what follows "#" is no parameter.
+    name = F.regexp_extract("page_url", r"^[^#?]*\?(?:[^#]*?&)?utm_campaign=([^&#]*)", 1)
+    touches = ev.where(F.col("page_url").contains("utm_campaign=")).select("anonymous_id", F.col("event_time").alias("touched_at"), name.alias("campaign"))
+    touches = touches.where("campaign != ''").groupBy("anonymous_id", "touched_at").agg(F.max("campaign").alias("campaign"))
+    bought = ev.where("event_type = 'purchase'").select("event_id", "anonymous_id", "event_time").distinct()
+    credited = lookup_as_of(bought, touches, "anonymous_id", "event_time", "touched_at", ["campaign"])
+    return credited.groupBy(utc_month("event_time").alias("month"), "campaign").agg(
+        F.count_distinct("event_id").alias("purchases"), F.count_distinct("anonymous_id").alias("buyers")
+    )
+
+
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC receive day: rows, rows over 1 h and 24 h late, early rows, worst delay."""
     ev = read_table(spark, folder, "tracking_events")

@@ -7,7 +7,7 @@ Order of steps (each writes its own tables under the warehouse folder):
    quarantine the rest (the order table's cursor moves only after its data);
 2. accounts: fold the billing change log into the tombstoned billing state and
    rebuild the type 2 CRM account dimension from the monthly extracts;
-3. facts: the order line fact, the star schema and the daily revenue mart;
+3. facts: fold new lines and headers into the order line fact; the star schema and the daily revenue mart;
 4. events: the de-duplicated event table partitioned by event date and the
    daily event mart built from it;
 5. partner files: load stock records of files not loaded before;
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions import utc_date
-from kiln.plans import accounts, events, lines, order_loads, partners
+from kiln.plans import accounts, events, line_updates, lines, order_loads, partners
 from kiln.session import cut_lineage, new_output_dir
 from kiln.sources.tables import read_table, rebalanced_by
 
@@ -87,8 +87,8 @@ def nightly_warehouse_load(spark: SparkSession, folder: str, warehouse: str | No
     report.append(_count(spark, "account_history", f"{history}/v2"))
 
     # 3. facts and marts
-    fact = f"{wh}/order_line_fact/run={run}"
-    lines.load_order_lines_fact(spark, folder, target=fact)
+    fact = f"{wh}/order_line_fact"
+    line_updates.fold_order_lines(spark, folder, fact)
     report.append(_count(spark, "order_line_fact", f"{fact}/fact"))
     # The star and the mart read the written line fact joined to the order
     # table of step 1, materialised once for both.

@@ -50,7 +50,7 @@ def _token(t) -> str:
     return str(t)
 
 
-def _instant(micros) -> dt.datetime | None:
+def instant(micros) -> dt.datetime | None:
     """A UTC datetime from epoch microseconds (None stays None)."""
     if micros is None:
         return None
@@ -63,7 +63,7 @@ def window_name(low, high) -> str:
 
 def latest_arrival(feed: DataFrame) -> dt.datetime | None:
     """When the newest row of the order feed arrived."""
-    return _instant(feed.agg(F.unix_micros(F.max("ingested_at"))).first()[0])
+    return instant(feed.agg(F.unix_micros(F.max("ingested_at"))).first()[0])
 
 
 def load_orders_window(
@@ -90,7 +90,7 @@ def load_orders_window(
 def read_cursor(spark: SparkSession, table: str):
     """The highest stored cursor of an order table, or None before the first load."""
     try:
-        return _instant(spark.read.parquet(f"{table}/cursor").agg(F.unix_micros(F.max("high"))).first()[0])
+        return instant(spark.read.parquet(f"{table}/cursor").agg(F.unix_micros(F.max("high"))).first()[0])
     except Exception as exc:  # no load has stored a cursor yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None

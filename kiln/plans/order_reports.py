@@ -18,6 +18,7 @@ from kiln.operators.quantiles import exact_quantiles
 from kiln.operators.running import running_metrics
 from kiln.plans.fx import eur_orders_from
 from kiln.plans.orders import orders_from
+from kiln.sources.tables import read_table
 
 # Euro amount bands as (name, low inclusive, high exclusive); None is open.
 AMOUNT_BANDS = [
@@ -109,6 +110,31 @@ def account_running_spend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def revenue_by_segment_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly euro revenue by the segment that each account had when it ordered (null: not in any extract yet)."""
+    orders = eur_orders_from(spark, folder).select("account_id", "order_date", "amount_eur")
+    extracts = read_table(spark, folder, "account_snapshots").groupBy("account_id", "snapshot_date").agg(
+        F.min(F.struct((-F.unix_micros("updated_at")).alias("newest"), "segment")).alias("latest")
+    )
+    # An extract holds until the account's next one, so each order meets one period.
+    until = F.lead("snapshot_date").over(Window.partitionBy("account_id").orderBy("snapshot_date"))
+    periods = extracts.select(F.col("account_id").alias("of"), "snapshot_date", F.col("latest.segment").alias("segment"), until.alias("until"))
+    held = (
+        (F.col("account_id") == F.col("of"))
+        & (F.col("order_date") >= F.col("snapshot_date"))
+        & (F.col("until").isNull() | (F.col("order_date") < F.col("until")))
+    )
+    return (
+        orders.join(periods, held, "left")
+        .groupBy(F.trunc("order_date", "month").alias("month"), "segment")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_distinct("account_id").alias("accounts"),
+            F.sum("amount_eur").cast("decimal(30,2)").alias("revenue_eur"),
+        )
+    )
+
+
 def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts by month of first order, and how many of them order in each later month."""
     o = orders_from(spark, folder).where(F.col("account_id").isNotNull() & F.col("order_ts").isNotNull())
