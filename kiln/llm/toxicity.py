@@ -88,6 +88,13 @@ def subwords(words: pa.Array, buckets: int, sizes: tuple[int, ...]) -> tuple[np.
     return (grams[valid] >> np.uint64(40)).astype(np.int64) % buckets, rows
 
 
+def _all_subwords(words: pa.Array, options: TrainingOptions) -> tuple[np.ndarray, np.ndarray]:
+    """``subwords`` of a long list, some words at a time to save memory."""
+    parts = [subwords(words.slice(at, 20_000), options.buckets, options.sizes) for at in range(0, len(words), 20_000)]
+    sizes = np.concatenate([np.diff(rows) for _, rows in parts])
+    return np.concatenate([grams.astype(np.int32) for grams, _ in parts]), np.append(0, np.cumsum(sizes))
+
+
 def _words(texts: pa.Array) -> Words:
     data, offsets = text_bytes(texts)
     return split_words(LOWER[data], offsets, NOT_SPACE)
@@ -116,7 +123,7 @@ def train(texts: pa.Array, toxic: np.ndarray, share: float, options: TrainingOpt
         odds = np.log((share + 1e-6) / (1 - share + 1e-6))
         return ToxicityModel(np.zeros(options.buckets, np.float32), float(odds), options.sizes)
     codes, vocabulary = word_codes(words.values)
-    grams, gram_rows = subwords(vocabulary, options.buckets, options.sizes)
+    grams, gram_rows = _all_subwords(vocabulary, options)
     counts = np.diff(words.rows)
     pairs = np.unique(np.repeat(np.arange(len(counts)), counts) * len(vocabulary) + codes)
     text, word = pairs // len(vocabulary), pairs % len(vocabulary)
@@ -124,7 +131,7 @@ def train(texts: pa.Array, toxic: np.ndarray, share: float, options: TrainingOpt
     per_word = np.diff(gram_rows)[:, None]
 
     # Only n-grams that clearly differ between the classes get a vector; chance ones would be learnt by heart.
-    owner = np.repeat(np.arange(len(vocabulary)), per_word[:, 0])
+    owner = np.repeat(np.arange(len(vocabulary), dtype=np.int32), per_word[:, 0])
     sizes = np.bincount(toxic, minlength=2)
     held = [np.bincount(word[toxic[text] == label], minlength=len(vocabulary)) for label in (0, 1)]
     held = [np.bincount(grams, counted[owner], options.buckets) for counted in held]
@@ -209,9 +216,22 @@ def fit(
     keep = [min(1.0, options.sample_bytes / max(1, size)) for size in total]
     chosen = lengths.where(draw < F.when(F.col("toxic") == 1, keep[1]).otherwise(keep[0])).select("id", "toxic").distinct()
     # Each chosen text has a byte at least, so the sample's bound also bounds how many ids are sent out.
-    table = texts.join(F.broadcast(chosen), "id").orderBy("id", "text").select("text", "toxic").toArrow()
-    column = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
-    return train(column, table["toxic"].to_numpy().astype(np.int64), rows[1] / max(1, sum(rows)), options)
+    sample = texts.join(F.broadcast(chosen), "id").select("id", "text", "toxic")
+    share = rows[1] / max(1, sum(rows))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [batch.select(["text", "toxic"]) for batch in batches]
+        table = pa.Table.from_batches(parts, schema=pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
+        column = pa.concat_arrays(table["text"].chunks) if parts else pa.array([], pa.string())
+        model = train(column, table["toxic"].to_numpy().astype(np.int64), share, options)
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    # The sample fits one task, which returns the model only.
+    ordered = sample.repartition(1).sortWithinPartitions("id", "text")
+    fitted = ordered.mapInArrow(run, "weights binary, bias double").first()
+    if fitted is None:
+        return train(pa.array([], pa.string()), np.empty(0, np.int64), share, options)
+    return ToxicityModel(np.frombuffer(fitted["weights"], np.float32), fitted["bias"], options.sizes)
 
 
 def score_documents(
