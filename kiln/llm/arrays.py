@@ -95,8 +95,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, keep: np.ndarray) -> Word
 def word_codes(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """A code for each word, and the distinct words in the order of their codes."""
     if not len(words):
-        return np.empty(0, np.int64), words
-    encoded = words.dictionary_encode()
+        return np.empty(0, np.int64), getattr(words, "dictionary", words)
+    encoded = words if isinstance(words, pa.DictionaryArray) else words.dictionary_encode()
     return encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64), encoded.dictionary
 
 

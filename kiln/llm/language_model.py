@@ -43,6 +43,7 @@ from kiln.llm.blocks import (
 from kiln.session import cut_lineage
 
 FEATURES = 3
+SCORED_AT_ONCE = 1 << 11
 PIECES = 16
 
 
@@ -55,7 +56,7 @@ class ModelOptions:
     buckets: int = 1 << 11
     rounds: int = 2
     stride: int = 4
-    batch: int = 1 << 12
+    batch: int = 1 << 11
     rate: float = 0.1
 
 
@@ -194,10 +195,13 @@ def _class_masses(counts: DataFrame, frequent: list[bytes], shared: int) -> np.n
 # The class model
 
 
-def _tokens(texts: pa.Array, words: pa.Array, shared: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class and history features of every token, and the bounds of each text's tokens (words and an end)."""
-    values, rows = _text_words(texts)
-    codes, distinct = word_codes(values)
+def _tokens(
+    codes: np.ndarray, distinct: pa.Array, rows: np.ndarray, words: pa.Array, shared: int, first: int = 0, stride: int = 1
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class and history features of every ``stride``-th token, and the bounds of each text's tokens.
+
+    Texts are given by the codes of their words.  Each has an end after its words.
+    """
     keys, classes = _word_keys(distinct, shared)
     known = pc.index_in(distinct, value_set=words).fill_null(-1).to_numpy(zero_copy_only=False)
     classes = np.where(known >= 0, known + 1, classes + 1 + len(words))
@@ -205,15 +209,15 @@ def _tokens(texts: pa.Array, words: pa.Array, shared: int) -> tuple[np.ndarray,
     bounds = rows + np.arange(len(rows))
     token_class = np.zeros(bounds[-1], np.int64)
     key = np.zeros(bounds[-1] + 2, np.uint64)
-    at = np.arange(len(codes)) + np.repeat(np.arange(len(texts)), np.diff(rows))
+    at = np.arange(len(codes)) + np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     token_class[at] = classes[codes]
     key[at + 2] = keys[codes]
-    # An end (0) stands before each text, so no history reaches into the text before.
-    place = np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
-    last = [np.where(place >= k, key[2 - k : 2 - k + len(place)], 0) for k in (1, 2)]
-    features = np.stack([last[0], last[1], last[0] * np.uint64(31) + last[1] * np.uint64(0x9E3779B97F4A7C15)])
-    features = (features * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)
-    return token_class, features, bounds
+    # Ends (0) stand before each text, so no history reaches into the text before.
+    token = np.arange(first, bounds[-1], stride)
+    place = token - bounds[np.searchsorted(bounds, token, side="right") - 1]
+    last, skipped = np.where(place >= 1, key[token + 1], 0), np.where(place >= 2, key[token], 0)
+    features = np.stack([last, skipped, last * np.uint64(31) + skipped * np.uint64(0x9E3779B97F4A7C15)])
+    return token_class[token], (features * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32), bounds
 
 
 def _rows_of(features: np.ndarray, buckets: int) -> np.ndarray:
@@ -254,9 +258,10 @@ def _train_round(docs: DataFrame, model: LanguageModel, options: ModelOptions) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, squares, seen = model.weights.copy(), np.zeros_like(model.weights), 0
         for part in slices(batches, "text"):
-            classes, features, _ = _tokens(part.column("text"), words, options.shared)
+            values, bounds = _text_words(part.column("text"))
+            first = seen % options.stride
+            classes, features, _ = _tokens(*word_codes(values), bounds, words, options.shared, first, options.stride)
             rows = _rows_of(features, options.buckets)
-            classes, rows = classes[seen % options.stride :: options.stride], rows[:, seen % options.stride :: options.stride]
             for start in range(0, len(classes), options.batch):
                 span = slice(start, start + options.batch)
                 _descend(weights, squares, classes[span], rows[:, span], options.rate)
@@ -313,18 +318,26 @@ def train(docs: DataFrame, text_column: str = "text", options: ModelOptions = Mo
     return model, counts
 
 
-def class_scores(texts: pa.Array, model: LanguageModel, shared: int, buckets: int) -> np.ndarray:
+def class_scores(
+    codes: np.ndarray, distinct: pa.Array, rows: np.ndarray, model: LanguageModel, options: ModelOptions
+) -> np.ndarray:
     """Log10 probability of each text's classes, less what is constant for the words of shared classes."""
-    words = pa.array(model.words, pa.large_binary())
-    classes, features, bounds = _tokens(texts, words, shared)
-    rows = _rows_of(features, buckets)
+    classes, features, bounds = _tokens(codes, distinct, rows, pa.array(model.words, pa.large_binary()), options.shared)
     # A frequent word is its whole class; what its count adds later is taken off here.
     within = -np.concatenate([[math.log10(model.texts + 1)], np.log10(model.counts + 1), np.log10(model.masses)])
     scores = within[classes]
-    for start in range(0, len(classes), 1 << 13):
-        span = slice(start, start + (1 << 13))
-        logits, total = _logits(model.weights, rows[:, span])
-        scores[span] += (logits[np.arange(len(total)), classes[span]] - total) / math.log(10)
+    kinds = model.weights[:-1].reshape(FEATURES, options.buckets, -1).copy()
+    kinds[0] += model.weights[-1]
+    features = features % np.uint64(options.buckets)
+    ones = np.ones(kinds.shape[2], np.float32)
+    for start in range(0, len(classes), SCORED_AT_ONCE):
+        span = slice(start, start + SCORED_AT_ONCE)
+        logits = kinds[0][features[0, span]]
+        for kind in range(1, FEATURES):
+            logits += kinds[kind][features[kind, span]]
+        own = logits[np.arange(len(logits)), classes[span]]
+        # Trained weights stay small enough for exponentials of single precision.
+        scores[span] += (own - np.log(np.exp(logits, out=logits) @ ones)) / math.log(10)
     return row_sums(scores, bounds)
 
 
@@ -346,8 +359,11 @@ def score_documents(
     id_type, arrow_id = docs.schema[id_column].dataType.simpleString(), id_arrow_type(docs, id_column)
     base = math.log10(model.tokens + model.distinct + 1)
 
-    def splitter():
-        return lambda texts: (*_text_words(texts), class_scores(texts, model, options.shared, options.buckets))
+    def split(texts: pa.Array):
+        words, rows = _text_words(texts)
+        codes, distinct = word_codes(words)
+        encoded = pa.DictionaryArray.from_arrays(pa.array(codes, pa.int32()), distinct)
+        return encoded, rows, class_scores(codes, distinct, rows, model, options)
 
     def counter():
         group, known = None, {}
@@ -380,7 +396,7 @@ def score_documents(
             }
         )
 
-    asked = split_into_blocks(docs, id_column, text_column, splitter, group_count(docs))
+    asked = split_into_blocks(docs, id_column, text_column, lambda: split, group_count(docs))
     told = counts.select("part", "sizes", "words", F.col("counts").alias("codes"))
     types = f"id {id_type}, n_tokens long, n_known long, base_score double, score double"
     return answer_words(asked.unionByName(told, allowMissingColumns=True), id_type, arrow_id, counter, finish, types)
