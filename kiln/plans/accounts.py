@@ -24,8 +24,8 @@ from kiln.operators.changes import (
 )
 from kiln.operators.components import connected_components
 from kiln.operators.dedupe import keep_first
-from kiln.operators.history import apply_extract, history_from_changes, history_from_extracts, number_extracts
-from kiln.session import new_output_dir
+from kiln.operators.history import history_from_changes, history_from_extracts, next_versions, number_extracts
+from kiln.session import cut_lineage, new_output_dir
 from kiln.sources.tables import read_table
 
 SNAPSHOT_COLUMNS = [
@@ -42,6 +42,7 @@ SNAPSHOT_COLUMNS = [
 ]
 # Attributes whose change opens a new version of a CRM account.
 CRM_TRACKED = ["email", "full_name", "country_code", "city", "segment", "credit_limit", "is_active"]
+HISTORY_COLUMNS = ["account_id", "version", "valid_from", "valid_to", "is_current", *CRM_TRACKED]
 # After-image columns of the billing change log.
 BILLING_VALUES = ["email", "full_name", "country_code", "segment", "credit_limit", "status"]
 MIN_PHONE_DIGITS = 7
@@ -211,23 +212,45 @@ def account_history(snapshots: DataFrame) -> DataFrame:
     return history_from_extracts(rows, "account_id", "snapshot_date", CRM_TRACKED)
 
 
+def _store_versions(versions: DataFrame, target: str, extract_date) -> None:
+    """Store what an extract changed: closed versions beside the earlier ones, then all current ones.
+
+    Each extract has folders of its own.  Loading it again after a load that
+    broke off replaces those and no others.
+    """
+    versions = cut_lineage(versions.select(*HISTORY_COLUMNS))
+    closed, current = versions.where("not is_current"), versions.where("is_current")
+    closed.write.mode("overwrite").parquet(f"{target}/closed/extract={extract_date}")
+    current.write.mode("overwrite").parquet(f"{target}/current/extract={extract_date}")
+
+
+def read_account_history(spark: SparkSession, target: str) -> DataFrame:
+    """All closed versions, and the current ones as of the last extract that was loaded whole."""
+    current, closed = spark.read.parquet(f"{target}/current"), spark.read.parquet(f"{target}/closed")
+    last = current.agg(F.max("extract")).first()[0]
+    both = current.where(F.col("extract") == F.lit(last)).unionByName(closed.where(F.col("extract") <= F.lit(last)))
+    return both.select(*HISTORY_COLUMNS)
+
+
 def build_account_history_scd2(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Type 2 account dimension: built from all but the last extract, written, then
-    the last extract is loaded into it, only closing and opening versions.
+    """Type 2 account dimension: built from all but the last extract, then the last one is loaded into it.
 
-    Each version of the table is written to its own new folder, so no write
-    ever replaces a path its own plan reads.
+    Loading an extract closes and opens versions; versions closed before are
+    not written again.
     """
     target = target or new_output_dir(spark, "account_history")
     snaps = read_table(spark, folder, "account_snapshots")
     last_day, last = extract_of(snaps, "latest")
     earlier = snaps.where(F.col("snapshot_date") < F.lit(last_day))
-    account_history(earlier).write.mode("errorifexists").parquet(f"{target}/v1")
-    stored = spark.read.parquet(f"{target}/v1")
-    extract = cleaned_tracked(reduce_snapshots(last))
-    apply_extract(stored, extract, "account_id", last_day, CRM_TRACKED).write.mode("errorifexists").parquet(f"{target}/v2")
-    cols = ["account_id", "version", "valid_from", "valid_to", "is_current", *CRM_TRACKED]
-    return spark.read.parquet(f"{target}/v2").select(*cols)
+    before = earlier.agg(F.max("snapshot_date")).first()[0]
+    if before is None:
+        _store_versions(account_history(snaps), target, last_day)
+    else:
+        _store_versions(account_history(earlier), target, before)
+        extract = cleaned_tracked(reduce_snapshots(last))
+        changed = next_versions(read_account_history(spark, target), extract, "account_id", last_day, CRM_TRACKED)
+        _store_versions(changed, target, last_day)
+    return read_account_history(spark, target)
 
 
 def apply_account_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

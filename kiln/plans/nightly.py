@@ -84,7 +84,7 @@ def nightly_warehouse_load(spark: SparkSession, folder: str, warehouse: str | No
     report.append(_count(spark, "billing_state", billing))
     history = f"{wh}/dim_account_history/run={run}"
     accounts.build_account_history_scd2(spark, folder, target=history)
-    report.append(_count(spark, "account_history", f"{history}/v2"))
+    report.append(_count(spark, "account_closed_versions", f"{history}/closed"))
 
     # 3. facts and marts
     fact = f"{wh}/order_line_fact"

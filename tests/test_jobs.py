@@ -57,6 +57,15 @@ def test_change_log_equals_replay(spark, folder):
     same_rows(got, want)
 
 
+def test_next_extract_leaves_closed_versions_alone(spark, folder, tmp_path):
+    target = str(tmp_path / "history")
+    got = accounts.build_account_history_scd2(spark, folder, target)
+    same_rows(got, accounts.account_history(read_table(spark, folder, "account_snapshots")))
+    closed = spark.read.parquet(f"{target}/closed")
+    assert closed.select("extract").distinct().count() == 2
+    assert closed.select("account_id", "version").distinct().count() == closed.count()
+
+
 def test_history_versions_never_overlap(spark, folder):
     hist = accounts.build_account_history_scd2(spark, folder)
     w = Window.partitionBy("account_id").orderBy("version")
