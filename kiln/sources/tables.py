@@ -16,7 +16,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` of a dataset folder."""
-    return spark.read.parquet(table_path(folder, name))
+    return read_columnar(spark, table_path(folder, name))
 
 
 def read_columnar(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
