@@ -12,8 +12,8 @@ and word forms apart.
   and one unknown word.
 
 Word counts cover all training texts.  Weights are trained by gradient steps in
-every task over its own texts, on every ``stride``-th token of each; after each round the tasks' weights are averaged,
-weighted by tokens, and sent out again.
+every task over all tokens of its own texts; after each round the tasks' weights
+are averaged, weighted by tokens, and sent out again.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ class ModelOptions:
     shared: int = 24
     buckets: int = 1 << 11
     rounds: int = 2
-    stride: int = 4
+    stride: int = 1
     batch: int = 1 << 11
     rate: float = 0.1
 

@@ -75,6 +75,15 @@ def test_history_improves_on_word_frequencies(spark):
     assert sum(r["score"] for r in scores) > 0.95 * sum(r["base_score"] for r in scores)
 
 
+def test_every_token_of_a_text_is_learnt_from(spark):
+    """The last word repeats the one before it; texts of four tokens put each of their places at one distance."""
+    texts = [(n, f"go {word} {word}") for n, word in enumerate(["red", "blue"] * 15_000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    model, counts = language_model.train(docs)
+    told = language_model.score_documents(docs.limit(2), model, counts).collect()
+    assert all(row["score"] > row["base_score"] + 0.5 for row in told)
+
+
 def test_probabilities_add_up(spark):
     """Over every word that may come first, and the end, the model's probabilities sum to one."""
     docs = spark.createDataFrame([(1, "a b c a b"), (2, "b c d"), (3, "a")], "doc_id long, text string")
