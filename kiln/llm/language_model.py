@@ -1,26 +1,31 @@
-"""Hashed maximum-entropy language model with a class-factored softmax.
+"""Hashed maximum-entropy language model with a softmax factored by classes of words.
 
 The probability of a word is that of its class given the words before it, times
-that of the word within its class.  The most frequent words are classes of
-their own; all others share classes by how they begin, which tells languages
-and word forms apart.
-
-* Classes: a softmax over sums of weight rows, one row for each feature of the
-  history: the last word, the word before it alone (a skip), and both
-  together.  Features are hashed into tables of fixed size.
-* Words in a class: relative frequency with one added, over all counted words
-  and one unknown word.
+that of the word within its class given the same words.  The most frequent words
+are classes of their own; all others share classes by how they begin, which
+tells languages and word forms apart.
+
+* Both factors are chains of choices between two halves: first of the classes,
+  then of the words of a class, down to leaves, of which there are several for
+  each word.  Each choice is a softmax over two sides, so nothing has to be
+  summed over the vocabulary.
+* Without a history, a choice follows the word counts.  Weights move it, one for
+  each choice and feature of the history: the last word, the word before it alone
+  (a skip), and both together.  They are hashed into one table.
+* Words that still share a leaf are told apart by relative frequency with one added.
+  Each leaf keeps one place for unknown words.
 
 Word counts cover all training texts.  Weights are trained by gradient steps in
-every task over all tokens of its own texts; after each round the tasks' weights
-are averaged, weighted by tokens, and sent out again.
+every task over all tokens of its own texts; after each round the changes of the
+tasks that used a weight are averaged, weighted by tokens, and sent out again.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,17 +48,21 @@ from kiln.llm.blocks import (
 from kiln.session import cut_lineage
 
 FEATURES = 3
-SCORED_AT_ONCE = 1 << 11
-PIECES = 16
+SCORED_AT_ONCE = 1 << 12
+#: Values of a long array that travel in one row.
+PIECE = 1 << 18
+WEIGHTS = 1 << 21
+LEAVES_PER_WORD = 4
+#: What the place for unknown words in each leaf counts.
+UNKNOWN = 1 / LEAVES_PER_WORD
 
 
 @dataclass(frozen=True)
 class ModelOptions:
-    """Sizes of the model, and how it is trained; none depends on the corpus."""
+    """How words are put into classes, and how the model is trained."""
 
     frequent: int = 40
     shared: int = 24
-    buckets: int = 1 << 11
     rounds: int = 2
     stride: int = 1
     batch: int = 1 << 11
@@ -62,11 +71,11 @@ class ModelOptions:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Counts of the training tokens, the frequent words, and the weights of the classes.
+    """Counts of the training tokens, the frequent words, and the weights of the choices.
 
     Class 0 is the end of a text, the next ones are the frequent words, the
-    rest the shared classes.  ``masses`` has the sum of counts plus one over
-    the words of each shared class and its unknown word.
+    rest the shared classes.  ``leaves`` has a row for each shared class: the sum
+    of counts plus one over the words of each leaf, and its place for unknown words.
     """
 
     tokens: int
@@ -74,13 +83,10 @@ class LanguageModel:
     texts: int
     words: list[bytes]
     counts: np.ndarray
-    masses: np.ndarray
+    leaves: np.ndarray
+    #: Kept and sent in half precision, trained and applied in single.
     weights: np.ndarray
 
-    @property
-    def classes(self) -> int:
-        return 1 + len(self.words) + len(self.masses)
-
 
 def _text_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = text_bytes(texts)
@@ -173,126 +179,206 @@ def _frequent_words(counts: DataFrame, number: int) -> list[tuple[bytes, int]]:
     return [(bytes(row["word"]), row["times"]) for row in named.orderBy(F.desc("times"), "word").limit(number).collect()]
 
 
-def _class_masses(counts: DataFrame, frequent: list[bytes], shared: int) -> np.ndarray:
-    """For each shared class, the sum of counts plus one over its words and its unknown word."""
+def _leaf_masses(counts: DataFrame, frequent: list[bytes], shared: int, leaves: int) -> np.ndarray:
+    """For each leaf of each shared class, the sum of counts plus one over its words, and its place for unknown words."""
     apart = pa.array(frequent, pa.large_binary())
+    schema = pa.schema([("piece", pa.int64()), ("leaf", pa.binary()), ("mass", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 words = pa.array(unpack_words(row), pa.large_binary())
                 rest = ~pc.is_in(words, value_set=apart).to_numpy(zero_copy_only=False)
-                mass = np.bincount(_word_keys(words, shared)[1][rest], (_times(row["counts"]) + 1.0)[rest], shared)
-                yield pa.RecordBatch.from_pydict({"class": np.arange(shared), "mass": mass.astype(float)})
-
-    rows = counts.select("sizes", "words", "counts").mapInArrow(run, "class long, mass double")
-    masses = np.ones(shared)
-    for row in rows.groupBy("class").agg(F.sum("mass").alias("mass")).collect():
-        masses[row["class"]] += row["mass"]
-    return masses
+                keys, classes = _word_keys(words, shared)
+                leaf, mass = (classes * leaves + _leaf(keys, leaves))[rest], (_times(row["counts"]) + 1.0)[rest]
+                for piece in np.unique(leaf // PIECE).tolist():
+                    own = leaf // PIECE == piece
+                    found = {"piece": piece, "leaf": (leaf[own] % PIECE).tobytes(), "mass": mass[own].tobytes()}
+                    yield pa.RecordBatch.from_pylist([found], schema=schema)
 
-
-# The class model
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                held = sums.setdefault(row["piece"], np.zeros(PIECE))
+                held += np.bincount(np.frombuffer(row["leaf"], np.int64), np.frombuffer(row["mass"]), PIECE)
+        for piece, mass in sums.items():
+            yield pa.RecordBatch.from_pylist([{"piece": piece, "mass": mass.tobytes()}], schema=schema)
+
+    types = "piece long, leaf binary, mass binary"
+    rows = counts.select("sizes", "words", "counts").mapInArrow(run, types).repartition("piece").mapInArrow(add, types)
+    masses = np.full(shared * leaves, UNKNOWN, np.float32)
+    for row in rows.select("piece", "mass").toLocalIterator():
+        span = masses[row["piece"] * PIECE : (row["piece"] + 1) * PIECE]
+        span += np.frombuffer(row["mass"])[: len(span)].astype(np.float32)
+    return masses.reshape(shared, leaves)
+
+
+# Choices
+
+
+def _leaf(keys: np.ndarray, leaves: int) -> np.ndarray:
+    return ((keys >> np.uint64(8)) % np.uint64(leaves)).astype(np.int64)
+
+
+class Choices:
+    """The choices that lead to each word: their numbers, the sides taken, and the odds without a history."""
+
+    def __init__(self, model: LanguageModel):
+        self.words, (self.shared, self.leaves) = pa.array(model.words, pa.large_binary()), model.leaves.shape
+        self.depth = self.leaves.bit_length() - 1
+        single = np.concatenate([[model.texts], model.counts]) + 1.0
+        masses = [*single.tolist(), *model.leaves.sum(axis=1, dtype=float).tolist()]
+        self.within = -np.log10(np.concatenate([single.astype(np.float32), model.leaves.ravel()]))
+
+        # The two lightest groups of classes join first, so common words need few choices.
+        heap = [(mass, k, [k]) for k, mass in enumerate(masses)]
+        heapq.heapify(heap)
+        paths, odds = [[] for _ in masses], np.zeros(len(masses) + model.leaves.size, np.float32)
+        for choice in range(len(masses) - 1):
+            left, right = heapq.heappop(heap), heapq.heappop(heap)
+            odds[choice] = math.log(right[0] / left[0])
+            for side, group in enumerate((left, right)):
+                for k in group[2]:
+                    paths[k].append((choice, side))
+            heapq.heappush(heap, (left[0] + right[0], len(masses) + choice, left[2] + right[2]))
+        longest = max(map(len, paths))
+        padded = [path + [(-1, 0)] * (longest - len(path)) for path in paths]
+        self.top = np.array(padded, np.int64).reshape(len(masses), longest, 2)
+
+        # Choice 2**level + n of a class halves the n-th part of its leaves.
+        halves, inner = model.leaves, odds[len(masses) :].reshape(model.leaves.shape)
+        for level in reversed(range(self.depth)):
+            left, right = halves[:, ::2], halves[:, 1::2]
+            inner[:, 1 << level : 2 << level] = np.log(right / left)
+            halves = left + right
+        self.odds = odds
+
+    def of(self, distinct: pa.Array) -> tuple[np.ndarray, ...]:
+        """For an end and then each word: bounds of its choices, the choices, sides, odds; and its part of its leaf."""
+        keys, classes = _word_keys(distinct, self.shared)
+        known = pc.index_in(distinct, value_set=self.words).fill_null(-1).to_numpy(zero_copy_only=False)
+        first = 1 + len(self.words)
+        leaf = np.append(0, _leaf(keys, self.leaves))
+        own = np.append(0, np.where(known >= 0, known + 1, classes + first))
+        inside = own >= first
+        level = np.arange(self.depth)
+        start = len(self.top) + (own - first) * self.leaves
+        below = start[:, None] + (1 << level) + (leaf[:, None] >> (self.depth - level))
+        choices = np.hstack([self.top[own, :, 0], np.where(inside[:, None], below, -1)])
+        sides = np.hstack([self.top[own, :, 1], (leaf[:, None] >> (self.depth - 1 - level)) & 1])
+        used = choices >= 0
+        within = self.within[np.where(inside, first + (own - first) * self.leaves + leaf, own)]
+        choices = choices[used]
+        return np.append(0, np.cumsum(used.sum(axis=1))), choices, sides[used].astype(np.float32), self.odds[choices], within
 
 
 def _tokens(
-    codes: np.ndarray, distinct: pa.Array, rows: np.ndarray, words: pa.Array, shared: int, first: int = 0, stride: int = 1
+    codes: np.ndarray, distinct: pa.Array, rows: np.ndarray, shared: int, first: int = 0, stride: int = 1
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class and history features of every ``stride``-th token, and the bounds of each text's tokens.
+    """Word and history features of every ``stride``-th token, and the bounds of each text's tokens.
 
-    Texts are given by the codes of their words.  Each has an end after its words.
+    Texts are given by the codes of their words.  Each has an end after its
+    words; the end is word 0, and each code counts one more.
     """
-    keys, classes = _word_keys(distinct, shared)
-    known = pc.index_in(distinct, value_set=words).fill_null(-1).to_numpy(zero_copy_only=False)
-    classes = np.where(known >= 0, known + 1, classes + 1 + len(words))
-
+    keys = _word_keys(distinct, shared)[0]
     bounds = rows + np.arange(len(rows))
-    token_class = np.zeros(bounds[-1], np.int64)
+    word = np.zeros(bounds[-1], np.int64)
     key = np.zeros(bounds[-1] + 2, np.uint64)
     at = np.arange(len(codes)) + np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-    token_class[at] = classes[codes]
+    word[at] = codes + 1
     key[at + 2] = keys[codes]
     # Ends (0) stand before each text, so no history reaches into the text before.
     token = np.arange(first, bounds[-1], stride)
     place = token - bounds[np.searchsorted(bounds, token, side="right") - 1]
     last, skipped = np.where(place >= 1, key[token + 1], 0), np.where(place >= 2, key[token], 0)
     features = np.stack([last, skipped, last * np.uint64(31) + skipped * np.uint64(0x9E3779B97F4A7C15)])
-    return token_class[token], (features * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32), bounds
-
-
-def _rows_of(features: np.ndarray, buckets: int) -> np.ndarray:
-    """Weight rows of the features; each kind of feature has ``buckets`` rows of its own."""
-    return (features % np.uint64(buckets)).astype(np.int64) + buckets * np.arange(FEATURES)[:, None]
-
-
-def _logits(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Scores of the classes for each token, and the logarithm of the sum of their exponentials."""
-    logits = weights[rows[0]]
-    for row in rows[1:]:
-        logits += weights[row]
-    logits += weights[-1]
-    top = logits.max(axis=1, keepdims=True)
-    return logits, top[:, 0] + np.log(np.exp(logits - top).sum(axis=1))
-
-
-def _descend(weights: np.ndarray, squares: np.ndarray, classes: np.ndarray, rows: np.ndarray, rate: float) -> None:
-    """One gradient step on a batch of tokens; a weight's steps shrink as its gradients add up."""
-    logits, total = _logits(weights, rows)
-    error = np.exp(logits - total[:, None])
-    error[np.arange(len(classes)), classes] -= 1
-    for row in [*rows, np.full(len(classes), len(weights) - 1)]:
-        order = np.argsort(row, kind="stable")
-        ranked = row[order]
-        first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-        slope = np.add.reduceat(error[order], first, axis=0)
-        touched = ranked[first]
-        squares[touched] += slope * slope
-        weights[touched] -= rate * slope / np.sqrt(squares[touched] + 1)
+    features += np.arange(1, FEATURES + 1, dtype=np.uint64)[:, None]
+    features *= np.uint64(0xD6E8FEB86659FD93)
+    return word[token], features ^ (features >> np.uint64(32)), bounds
+
+
+def _chosen(
+    words: np.ndarray, features: np.ndarray, choices: tuple[np.ndarray, ...], weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All choices of the tokens: where each token's begin, places of their weights, sides taken, and log odds."""
+    bounds, numbers, sides, odds, _ = choices
+    sizes = (bounds[1:] - bounds[:-1])[words]
+    starts = np.cumsum(sizes) - sizes
+    at = np.repeat(bounds[words] - starts, sizes) + np.arange(sizes.sum())
+    mixed = numbers[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    shift = np.uint64(65 - len(weights).bit_length())
+    places = ((np.repeat(features, sizes, axis=1) ^ mixed) * np.uint64(0xBF58476D1CE4E5B9) >> shift).astype(np.int64)
+    total = odds[at]
+    for row in places:
+        total += weights[row]
+    return starts, places, sides[at], total
+
+
+def _descend(
+    weights: np.ndarray, squares: np.ndarray, slopes: np.ndarray, places: np.ndarray, error: np.ndarray, rate: float
+) -> None:
+    """One gradient step on a batch of choices; a weight's steps shrink as its gradients add up.
+
+    ``slopes`` is zero before and after.
+    """
+    for row in places:
+        np.add.at(slopes, row, error)
+        # A place that occurs again gets the same values again.
+        slope = slopes[row]
+        square = squares[row] + slope * slope
+        squares[row] = square
+        weights[row] -= rate * slope / np.sqrt(square + 1)
+        slopes[row] = 0
 
 
 def _train_round(docs: DataFrame, model: LanguageModel, options: ModelOptions) -> np.ndarray:
-    """Weights after every task has gone through its texts once, averaged by tokens."""
-    words = pa.array(model.words, pa.large_binary())
-    edges = np.linspace(0, len(model.weights), PIECES + 1).astype(int)
+    """Weights after every task has gone through its texts once, averaged over the tasks that used them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares, seen = model.weights.copy(), np.zeros_like(model.weights), 0
+        tree, weights, seen = Choices(model), model.weights.astype(np.float32), 0
+        squares, slopes = np.zeros_like(weights), np.zeros_like(weights)
         for part in slices(batches, "text"):
-            values, bounds = _text_words(part.column("text"))
-            first = seen % options.stride
-            classes, features, _ = _tokens(*word_codes(values), bounds, words, options.shared, first, options.stride)
-            rows = _rows_of(features, options.buckets)
-            for start in range(0, len(classes), options.batch):
+            values, rows = _text_words(part.column("text"))
+            codes, distinct = word_codes(values)
+            words, features, _ = _tokens(codes, distinct, rows, options.shared, seen % options.stride, options.stride)
+            choices = tree.of(distinct)
+            for start in range(0, len(words), options.batch):
                 span = slice(start, start + options.batch)
-                _descend(weights, squares, classes[span], rows[:, span], options.rate)
-            seen += len(classes)
+                _, places, sides, odds = _chosen(words[span], features[:, span], choices, weights)
+                _descend(weights, squares, slopes, places, 1 / (1 + np.exp(-odds)) - sides, options.rate)
+            seen += len(words)
         if seen:
-            pieces = [(weights[a:b] * np.float32(seen)).tobytes() for a, b in zip(edges, edges[1:])]
-            yield pa.RecordBatch.from_pydict({"piece": range(PIECES), "part": pieces, "seen": [seen] * PIECES})
+            weights -= model.weights
+            for piece, start in enumerate(range(0, len(weights), PIECE)):
+                row = {"piece": piece, "part": weights[start : start + PIECE].astype(np.float16).tobytes(), "seen": seen}
+                yield pa.RecordBatch.from_pylist([row], schema=schema)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, list] = {}
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                held = sums.setdefault(row["piece"], [0.0, 0])
-                held[0] = held[0] + np.frombuffer(row["part"], np.float32).astype(np.float64)
-                held[1] += row["seen"]
-        parts = [value.astype(np.float32).tobytes() for value, _ in sums.values()]
-        seen = [count for _, count in sums.values()]
-        yield pa.RecordBatch.from_pydict({"piece": list(sums), "part": parts, "seen": seen}, schema=schema)
+                change = np.frombuffer(row["part"], np.float16)
+                held = sums.setdefault(row["piece"], np.zeros((2, len(change))))
+                held += np.stack([change, change != 0]) * row["seen"]
+        for piece, (change, seen) in sums.items():
+            mean = (change / np.maximum(seen, 1)).astype(np.float16)
+            yield pa.RecordBatch.from_pylist([{"piece": piece, "part": mean.tobytes()}], schema=schema)
 
     schema = pa.schema([("piece", pa.int64()), ("part", pa.binary()), ("seen", pa.int64())])
     types = "piece long, part binary, seen long"
-    trained = docs.mapInArrow(run, types)
-    # Sums are built in two steps, so no task reads the weights of all others.
-    spread = trained.repartition("piece", F.spark_partition_id() % 64).mapInArrow(add, types)
+    # One learner a core: each sees much text, and the weights travel once a core, however long the input.
+    learners = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     weights = model.weights.copy()
-    for row in spread.repartition("piece").mapInArrow(add, types).collect():
-        a, b = edges[row["piece"]], edges[row["piece"] + 1]
-        weights[a:b] = (np.frombuffer(row["part"], np.float32) / row["seen"]).reshape(b - a, -1)
+    for row in learners.mapInArrow(run, types).repartition("piece").mapInArrow(average, types).toLocalIterator():
+        weights[row["piece"] * PIECE : (row["piece"] + 1) * PIECE] += np.frombuffer(row["part"], np.float16)
     return weights
 
 
+def _power_of_two(least: float) -> int:
+    return 1 << max(0, math.ceil(math.log2(max(least, 1))))
+
+
 def train(docs: DataFrame, text_column: str = "text", options: ModelOptions = ModelOptions()) -> tuple[LanguageModel, DataFrame]:
     """Count and train on all rows of ``docs``; returns the model and the stored word counts.
 
@@ -304,40 +390,29 @@ def train(docs: DataFrame, text_column: str = "text", options: ModelOptions = Mo
     sums = counts.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("n"), F.coalesce(F.sum("distinct"), F.lit(0)).alias("v")).first()
     number = texts.count()
     frequent = _frequent_words(counts, options.frequent)
-    words = [word for word, _ in frequent]
-    masses = _class_masses(counts, words, options.shared)
-    known = np.array([number, *(times for _, times in frequent)], np.int64)
+    words, times = [word for word, _ in frequent], np.array([times for _, times in frequent], np.int64)
+    leaves = _leaf_masses(counts, words, options.shared, _power_of_two(LEAVES_PER_WORD * sums["v"] / options.shared))
 
-    start = np.zeros((FEATURES * options.buckets + 1, 1 + len(words) + options.shared), np.float32)
-    start[-1] = np.log(np.concatenate([known + 1, masses]) / (known.sum() + len(known) + masses.sum()))
     distinct = sums["v"] + (number > 0)
-    model = LanguageModel(sums["n"] + number, distinct, number, words, known[1:], masses, start)
+    start = np.zeros(WEIGHTS, np.float16)
+    model = LanguageModel(sums["n"] + number, distinct, number, words, times, leaves, start)
     for turn in range(options.rounds if number else 0):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(options.rounds)) == turn)
-        model = LanguageModel(**{**model.__dict__, "weights": _train_round(share, model, options)})
+        model = replace(model, weights=_train_round(share, model, options))
     return model, counts
 
 
-def class_scores(
-    codes: np.ndarray, distinct: pa.Array, rows: np.ndarray, model: LanguageModel, options: ModelOptions
+def history_scores(
+    codes: np.ndarray, distinct: pa.Array, rows: np.ndarray, weights: np.ndarray, tree: Choices
 ) -> np.ndarray:
-    """Log10 probability of each text's classes, less what is constant for the words of shared classes."""
-    classes, features, bounds = _tokens(codes, distinct, rows, pa.array(model.words, pa.large_binary()), options.shared)
-    # A frequent word is its whole class; what its count adds later is taken off here.
-    within = -np.concatenate([[math.log10(model.texts + 1)], np.log10(model.counts + 1), np.log10(model.masses)])
-    scores = within[classes]
-    kinds = model.weights[:-1].reshape(FEATURES, options.buckets, -1).copy()
-    kinds[0] += model.weights[-1]
-    features = features % np.uint64(options.buckets)
-    ones = np.ones(kinds.shape[2], np.float32)
-    for start in range(0, len(classes), SCORED_AT_ONCE):
+    """Log10 probability of each text, less what the counts of its words add."""
+    words, features, bounds = _tokens(codes, distinct, rows, tree.shared)
+    choices = tree.of(distinct)
+    scores = choices[-1][words].astype(float)
+    for start in range(0, len(words), SCORED_AT_ONCE):
         span = slice(start, start + SCORED_AT_ONCE)
-        logits = kinds[0][features[0, span]]
-        for kind in range(1, FEATURES):
-            logits += kinds[kind][features[kind, span]]
-        own = logits[np.arange(len(logits)), classes[span]]
-        # Trained weights stay small enough for exponentials of single precision.
-        scores[span] += (own - np.log(np.exp(logits, out=logits) @ ones)) / math.log(10)
+        starts, _, sides, odds = _chosen(words[span], features[:, span], choices, weights)
+        scores[span] -= np.add.reduceat(np.log1p(np.exp(odds * (1 - 2 * sides))), starts) / math.log(10)
     return row_sums(scores, bounds)
 
 
@@ -359,11 +434,16 @@ def score_documents(
     id_type, arrow_id = docs.schema[id_column].dataType.simpleString(), id_arrow_type(docs, id_column)
     base = math.log10(model.tokens + model.distinct + 1)
 
-    def split(texts: pa.Array):
-        words, rows = _text_words(texts)
-        codes, distinct = word_codes(words)
-        encoded = pa.DictionaryArray.from_arrays(pa.array(codes, pa.int32()), distinct)
-        return encoded, rows, class_scores(codes, distinct, rows, model, options)
+    def prepare():
+        tree, weights = Choices(model), model.weights.astype(np.float32)
+
+        def split(texts: pa.Array):
+            words, rows = _text_words(texts)
+            codes, distinct = word_codes(words)
+            encoded = pa.DictionaryArray.from_arrays(pa.array(codes, pa.int32()), distinct)
+            return encoded, rows, history_scores(codes, distinct, rows, weights, tree)
+
+        return split
 
     def counter():
         group, known = None, {}
@@ -386,17 +466,18 @@ def score_documents(
         codes, lengths = unpack(row["codes"]), unpack(row["counts"]).astype(np.int64)
         bounds = np.append(0, np.cumsum(lengths))
         common = row_sums(np.log10(times + 1.0)[codes], bounds) + math.log10(model.texts + 1)
+        known = row_sums((times > 0)[codes], bounds)
         yield pa.RecordBatch.from_pydict(
             {
                 "id": pa.array(row["ids"], arrow_id),
                 "n_tokens": lengths + 1,
-                "n_known": row_sums((times > 0)[codes], bounds) + (model.texts > 0),
+                "n_known": known + (model.texts > 0),
                 "base_score": common - (lengths + 1) * base,
-                "score": common + np.array(row["numbers"]),
+                "score": common + (lengths - known) * math.log10(UNKNOWN) + np.array(row["numbers"]),
             }
         )
 
-    asked = split_into_blocks(docs, id_column, text_column, lambda: split, group_count(docs))
+    asked = split_into_blocks(docs, id_column, text_column, prepare, group_count(docs))
     told = counts.select("part", "sizes", "words", F.col("counts").alias("codes"))
     types = f"id {id_type}, n_tokens long, n_known long, base_score double, score double"
     return answer_words(asked.unionByName(told, allowMissingColumns=True), id_type, arrow_id, counter, finish, types)

@@ -84,6 +84,18 @@ def test_every_token_of_a_text_is_learnt_from(spark):
     assert all(row["score"] > row["base_score"] + 0.5 for row in told)
 
 
+def test_history_tells_words_of_one_class_apart(spark):
+    """Both second words are equally frequent and begin alike; only the word before tells which comes."""
+    others = " ".join(f"other{n}" for n in range(500))
+    texts = [(n, text) for n, text in enumerate([*["red wand", "blue wars"] * 10_000, others])]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    options = language_model.ModelOptions(frequent=1)
+    model, counts = language_model.train(docs, options=options)
+    asked = spark.createDataFrame([(1, "red wand"), (2, "red wars")], docs.schema)
+    told = {r["id"]: r["score"] for r in language_model.score_documents(asked, model, counts, options=options).collect()}
+    assert told[1] > told[2] + 0.5
+
+
 def test_probabilities_add_up(spark):
     """Over every word that may come first, and the end, the model's probabilities sum to one."""
     docs = spark.createDataFrame([(1, "a b c a b"), (2, "b c d"), (3, "a")], "doc_id long, text string")
