@@ -11,7 +11,8 @@ tells languages and word forms apart.
   summed over the vocabulary.
 * Without a history, a choice follows the word counts.  Weights move it, one for
   each choice and feature of the history: the last word, the word before it alone
-  (a skip), and both together.  They are hashed into one table.
+  (a skip), and both together.  They are hashed into one table, which grows with
+  the number of distinct words.
 * Words that still share a leaf are told apart by relative frequency with one added.
   Each leaf keeps one place for unknown words.
 
@@ -51,7 +52,7 @@ FEATURES = 3
 SCORED_AT_ONCE = 1 << 12
 #: Values of a long array that travel in one row.
 PIECE = 1 << 18
-WEIGHTS = 1 << 21
+WEIGHTS_PER_WORD = 4
 LEAVES_PER_WORD = 4
 #: What the place for unknown words in each leaf counts.
 UNKNOWN = 1 / LEAVES_PER_WORD
@@ -394,7 +395,7 @@ def train(docs: DataFrame, text_column: str = "text", options: ModelOptions = Mo
     leaves = _leaf_masses(counts, words, options.shared, _power_of_two(LEAVES_PER_WORD * sums["v"] / options.shared))
 
     distinct = sums["v"] + (number > 0)
-    start = np.zeros(WEIGHTS, np.float16)
+    start = np.zeros(_power_of_two(max(1 << 12, WEIGHTS_PER_WORD * distinct)), np.float16)
     model = LanguageModel(sums["n"] + number, distinct, number, words, times, leaves, start)
     for turn in range(options.rounds if number else 0):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(options.rounds)) == turn)

@@ -96,6 +96,15 @@ def test_history_tells_words_of_one_class_apart(spark):
     assert told[1] > told[2] + 0.5
 
 
+def test_weights_grow_with_the_vocabulary(spark):
+    sizes = []
+    for distinct in (10, 5_000):
+        docs = spark.createDataFrame([(1, " ".join(f"w{n}" for n in range(distinct)))], "doc_id long, text string")
+        model, _ = language_model.train(docs)
+        sizes.append(model.weights.size)
+    assert sizes[1] > max(sizes[0], 5_000)
+
+
 def test_probabilities_add_up(spark):
     """Over every word that may come first, and the end, the model's probabilities sum to one."""
     docs = spark.createDataFrame([(1, "a b c a b"), (2, "b c d"), (3, "a")], "doc_id long, text string")
