@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import decontaminate, encoding, language_model, quality, sharding, simhash, token_counts, toxicity, url_rules, warc
+from kiln.llm import decontaminate, encoding, language_model, quality, sharding, simhash, token_counts, token_files, toxicity, url_rules, warc
 from kiln.session import new_output_dir
 from kiln.sources.tables import read_table
 
@@ -99,6 +99,24 @@ def encode_and_decode(spark: SparkSession, folder: str, ranks_path: str | None =
     )
 
 
+def write_document_tokens(
+    spark: SparkSession, folder: str, tokenizer_path: str | None = None, token_path: str | None = None
+) -> DataFrame:
+    """Write the token ids of all documents to files, then read them back: each document's place, length and checksum.
+
+    Files go to ``token_path``, else to a new folder of the session's work folder.
+    """
+    tokenizer = token_files.read_tokenizer(tokenizer_path or tokenizer_file("byte_bpe_50k.json"))
+    documents = read_table(spark, folder, "documents")
+    segments = token_files.write_token_files(documents, token_path or new_output_dir(spark, "tokens"), tokenizer)
+    return token_files.read_token_files(segments).select(
+        F.col("id").alias("doc_id"),
+        "start",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"),
+    )
+
+
 def count_document_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 2,048 tokens."""
     vocabulary = token_counts.read_vocabulary(tokenizer_path or tokenizer_file("word_bpe_49k.json"))
