@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import decontaminate, encoding, language_model, quality, sharding, simhash, token_counts, token_files, toxicity, url_rules, warc
+from kiln.llm import collocations, decontaminate, encoding, language_model, quality, sharding, simhash, token_counts, token_files, toxicity, url_rules, warc
 from kiln.session import new_output_dir
 from kiln.sources.tables import read_table
 
@@ -169,3 +169,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def rank_document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words of each language, among those that occur 100 times or more."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"), least=100, longest=5, top=2000)
