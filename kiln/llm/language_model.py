@@ -6,9 +6,8 @@ are classes of their own; all others share classes by how they begin, which
 tells languages and word forms apart.
 
 * Both factors are chains of choices between two halves: first of the classes,
-  then of the words of a class, down to leaves, of which there are several for
-  each word.  Each choice is a softmax over two sides, so nothing has to be
-  summed over the vocabulary.
+  then of the words of a class, down to leaves that a few words share.  Each
+  choice is a softmax over two sides, so nothing has to be summed over the vocabulary.
 * Without a history, a choice follows the word counts.  Weights move it, one for
   each choice and feature of the history: the last word, the word before it alone
   (a skip), and both together.  They are hashed into one table, which grows with
@@ -53,9 +52,9 @@ SCORED_AT_ONCE = 1 << 12
 #: Values of a long array that travel in one row.
 PIECE = 1 << 18
 WEIGHTS_PER_WORD = 4
-LEAVES_PER_WORD = 4
-#: What the place for unknown words in each leaf counts.
-UNKNOWN = 1 / LEAVES_PER_WORD
+#: Distinct words that share a leaf in a large corpus; a small one has at least LEAST_LEAVES in each class.
+WORDS_PER_LEAF = 32
+LEAST_LEAVES = 512
 
 
 @dataclass(frozen=True)
@@ -85,6 +84,8 @@ class LanguageModel:
     words: list[bytes]
     counts: np.ndarray
     leaves: np.ndarray
+    #: What the place for unknown words in each leaf counts.
+    unknown: float
     #: Kept and sent in half precision, trained and applied in single.
     weights: np.ndarray
 
@@ -180,7 +181,7 @@ def _frequent_words(counts: DataFrame, number: int) -> list[tuple[bytes, int]]:
     return [(bytes(row["word"]), row["times"]) for row in named.orderBy(F.desc("times"), "word").limit(number).collect()]
 
 
-def _leaf_masses(counts: DataFrame, frequent: list[bytes], shared: int, leaves: int) -> np.ndarray:
+def _leaf_masses(counts: DataFrame, frequent: list[bytes], shared: int, leaves: int, unknown: float) -> np.ndarray:
     """For each leaf of each shared class, the sum of counts plus one over its words, and its place for unknown words."""
     apart = pa.array(frequent, pa.large_binary())
     schema = pa.schema([("piece", pa.int64()), ("leaf", pa.binary()), ("mass", pa.binary())])
@@ -208,7 +209,7 @@ def _leaf_masses(counts: DataFrame, frequent: list[bytes], shared: int, leaves:
 
     types = "piece long, leaf binary, mass binary"
     rows = counts.select("sizes", "words", "counts").mapInArrow(run, types).repartition("piece").mapInArrow(add, types)
-    masses = np.full(shared * leaves, UNKNOWN, np.float32)
+    masses = np.full(shared * leaves, unknown, np.float32)
     for row in rows.select("piece", "mass").toLocalIterator():
         span = masses[row["piece"] * PIECE : (row["piece"] + 1) * PIECE]
         span += np.frombuffer(row["mass"])[: len(span)].astype(np.float32)
@@ -359,7 +360,7 @@ def _train_round(docs: DataFrame, model: LanguageModel, options: ModelOptions) -
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                change = np.frombuffer(row["part"], np.float16)
+                change = np.frombuffer(row["part"], np.float16).astype(float)
                 held = sums.setdefault(row["piece"], np.zeros((2, len(change))))
                 held += np.stack([change, change != 0]) * row["seen"]
         for piece, (change, seen) in sums.items():
@@ -392,11 +393,14 @@ def train(docs: DataFrame, text_column: str = "text", options: ModelOptions = Mo
     number = texts.count()
     frequent = _frequent_words(counts, options.frequent)
     words, times = [word for word, _ in frequent], np.array([times for _, times in frequent], np.int64)
-    leaves = _leaf_masses(counts, words, options.shared, _power_of_two(LEAVES_PER_WORD * sums["v"] / options.shared))
+    size = _power_of_two(max(LEAST_LEAVES, sums["v"] / options.shared / WORDS_PER_LEAF))
+    # Unknown words are expected as often as one occurrence of every known word.
+    unknown = max(sums["v"], 1) / (options.shared * size)
+    leaves = _leaf_masses(counts, words, options.shared, size, unknown)
 
     distinct = sums["v"] + (number > 0)
     start = np.zeros(_power_of_two(max(1 << 12, WEIGHTS_PER_WORD * distinct)), np.float16)
-    model = LanguageModel(sums["n"] + number, distinct, number, words, times, leaves, start)
+    model = LanguageModel(sums["n"] + number, distinct, number, words, times, leaves, unknown, start)
     for turn in range(options.rounds if number else 0):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(options.rounds)) == turn)
         model = replace(model, weights=_train_round(share, model, options))
@@ -474,7 +478,7 @@ def score_documents(
                 "n_tokens": lengths + 1,
                 "n_known": known + (model.texts > 0),
                 "base_score": common - (lengths + 1) * base,
-                "score": common + (lengths - known) * math.log10(UNKNOWN) + np.array(row["numbers"]),
+                "score": common + (lengths - known) * math.log10(model.unknown) + np.array(row["numbers"]),
             }
         )
 

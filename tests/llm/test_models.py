@@ -5,7 +5,10 @@ import random
 import re
 from collections import Counter
 
-from kiln.llm import language_model, toxicity
+import numpy as np
+from pyspark.sql import functions as F
+
+from kiln.llm import jobs, language_model, toxicity
 
 CALM = ["river", "stone", "garden", "window", "letter", "summer", "winter", "music", "bread", "paper"]
 RUDE = ["numbskull", "dimwitted", "blockhead"]
@@ -121,3 +124,18 @@ def test_language_model_without_texts(no_docs, odd_docs):
     scored = language_model.score_documents(odd_docs, model, counts)
     assert scored.where("n_known = 0 and base_score = 0").count() == odd_docs.count()
     assert language_model.score_documents(no_docs, model, counts).count() == 0
+
+
+def test_scores_stay_finite_after_many_tokens_in_one_task(spark):
+    texts = [(n, f"{word} tide " * 60) for n, word in enumerate(["high", "low", "spring"] * 1_000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    model, counts = language_model.train(docs)
+    assert np.isfinite(model.weights).all() and abs(model.weights).max() > 1
+    told = language_model.score_documents(docs.limit(3), model, counts).collect()
+    assert all(row["base_score"] < row["score"] < 0 for row in told)
+
+
+def test_model_beats_word_frequencies_on_held_out_documents(spark, sf001):
+    told = jobs.score_documents(spark, sf001).where("held_out")
+    better, texts = told.select(F.count_if(F.col("score") > F.col("base_score")), F.count("*")).first()
+    assert better > 0.9 * texts
