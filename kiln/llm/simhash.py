@@ -28,20 +28,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.llm.arrays import LOWER, NOT_SPACE, slices, split_words, text_bytes
+from kiln.llm.arrays import LOWER, NOT_SPACE, SLICE_BYTES, slices, split_words, text_bytes
 from kiln.operators.components import connected_components
 from kiln.session import cut_lineage
 
 SHARED_BLOCKS = 3
+#: Shingles whose hashes and bits are in memory at a time.
+HASHED_AT_ONCE = 1 << 17
 
 
-def text_fingerprints(texts: pa.Array, shingle_words: int = 3, seed: int = 42) -> np.ndarray:
-    """SimHash of every text as unsigned 64-bit integers.
-
-    Words are lower-cased (A-Z) and separated by ASCII white space.  Repeated
-    shingles count each time.  A text of fewer words than a shingle is one
-    shingle, and a text without words (or null) has fingerprint zero.
-    """
+def _bit_counts(texts: pa.Array, shingle_words: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """In how many shingle hashes of each text each of the 64 bits is set, and its number of shingles."""
     data, offsets = text_bytes(texts)
     data = LOWER[data]
     words = split_words(data, offsets, NOT_SPACE)
@@ -52,22 +49,51 @@ def text_fingerprints(texts: pa.Array, shingle_words: int = 3, seed: int = 42) -
     np.cumsum(lengths + 1, out=at[1:])
     joined = np.full(at[-1], 0x20, np.uint8)
     joined[np.arange(lengths.sum()) + np.repeat(np.arange(len(lengths)), lengths)] = data[NOT_SPACE[data]]
+    text, digest = joined.tobytes(), xxhash.xxh64_intdigest
 
     shingles = np.where(counts >= shingle_words, counts - shingle_words + 1, np.minimum(counts, 1))
-    rows = np.zeros(len(counts) + 1, np.int64)
-    np.cumsum(shingles, out=rows[1:])
-    first = np.arange(rows[-1]) + np.repeat(words.rows[:-1] - rows[:-1], shingles)
-    last = first + np.repeat(np.minimum(counts, shingle_words), shingles)
-    text, digest = joined.tobytes(), xxhash.xxh64_intdigest
-    spans = zip(at[first].tolist(), (at[last] - 1).tolist(), strict=True)
-    hashes = np.fromiter((digest(text[a:b], seed) for a, b in spans), np.uint64, rows[-1])
+    rows = np.append(0, np.cumsum(shingles))
+    bits = np.zeros((len(counts), 64), np.int64)
+    for start in range(0, int(rows[-1]), HASHED_AT_ONCE):
+        place = np.arange(start, min(start + HASHED_AT_ONCE, rows[-1]))
+        owner = np.searchsorted(rows, place, side="right") - 1
+        first = place - rows[owner] + words.rows[owner]
+        last = first + np.minimum(counts[owner], shingle_words)
+        spans = zip(at[first].tolist(), (at[last] - 1).tolist(), strict=True)
+        hashes = np.fromiter((digest(text[a:b], seed) for a, b in spans), "<u8", len(place))
+        flags = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        edges = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+        bits[owner[edges]] += np.add.reduceat(flags, edges, axis=0, dtype=np.int64)
+    return bits, shingles
+
+
+def _long_text_counts(text: pa.Array, shingle_words: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """``_bit_counts`` of one long text, some of its words at a time."""
+    data, _ = text_bytes(text)
+    inside = NOT_SPACE[data]
+    starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+    total = len(starts) - shingle_words + 1
+    if total < 1:
+        return _bit_counts(text, shingle_words, seed)
+    bits = np.zeros((1, 64), np.int64)
+    ends = np.append(starts, len(data))
+    for first in range(0, total, HASHED_AT_ONCE):
+        last = min(first + HASHED_AT_ONCE, total) + shingle_words - 1
+        part = pa.array([data[ends[first] : ends[last]].tobytes()], pa.large_binary())
+        bits += _bit_counts(part, shingle_words, seed)[0]
+    return bits, np.array([total])
 
-    bits = np.zeros((len(counts), 64), bool)
-    full = np.flatnonzero(shingles)
-    if len(full):
-        flags = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        bits[full] = 2 * np.add.reduceat(flags, rows[full], axis=0, dtype=np.int64) > shingles[full, None]
-    return np.packbits(bits, axis=1, bitorder="little").view("<u8").ravel()
+
+def text_fingerprints(texts: pa.Array, shingle_words: int = 3, seed: int = 42) -> np.ndarray:
+    """SimHash of every text as unsigned 64-bit integers.
+
+    Words are lower-cased (A-Z) and separated by ASCII white space.  Repeated
+    shingles count each time.  A text of fewer words than a shingle is one
+    shingle, and a text without words (or null) has fingerprint zero.
+    """
+    long = len(texts) == 1 and texts.nbytes > SLICE_BYTES
+    bits, shingles = (_long_text_counts if long else _bit_counts)(texts, shingle_words, seed)
+    return np.packbits(2 * bits > shingles[:, None], axis=1, bitorder="little").view("<u8").ravel()
 
 
 def fingerprint_documents(
@@ -108,6 +134,10 @@ def _dense_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
     if max_bits < 1:
         return prints.select("u", F.col("u").alias("v"))
+    if max_bits == 1:
+        # Two neighbours of one value can be two bits apart, so only neighbours that exist count.
+        existing = prints.select(F.col("u").alias("meeting"), F.col("u").alias("v"))
+        return around(1, True).join(existing, "meeting").where("u != v").select("u", "v")
     meetings = around(1, True).unionByName(around(max_bits - 1, False))
     hosts = meetings.where("near").groupBy("meeting").agg(F.min("u").alias("v"))
     return meetings.join(hosts, "meeting").where("u != v").select("u", "v").distinct()

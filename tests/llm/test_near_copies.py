@@ -1,7 +1,10 @@
 import itertools
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -37,7 +40,29 @@ def test_fingerprints_follow_the_definition(odd_docs, odd_rows):
     )
 
 
-def test_close_fingerprints_connect_like_all_pairs(spark):
+def test_long_texts_take_bounded_memory(monkeypatch):
+    text = " ".join(f"{n % 977} Word{n % 53}" for n in range(60_000))
+    wanted = simhash.text_fingerprints(pa.array([text, "x"]))[0]
+    assert wanted == fingerprint(text)
+    for step in (1, 1_000, 50_000):
+        monkeypatch.setattr(simhash, "HASHED_AT_ONCE", step)
+        if step > 1:
+            assert simhash.text_fingerprints(pa.array([text, "x"]))[0] == wanted
+        monkeypatch.setattr(simhash, "SLICE_BYTES", 100)
+        short = text if step > 1 else text[:3_000]
+        assert simhash.text_fingerprints(pa.array([short]))[0] == fingerprint(short)
+        assert simhash.text_fingerprints(pa.array(["w" * 200 + " x "]))[0] == fingerprint("w" * 200 + " x")
+        monkeypatch.undo()
+
+    tracemalloc.start()
+    simhash.text_fingerprints(pa.array([text * 75]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * len(text) * 75
+
+
+@pytest.mark.parametrize("bits", [0, 1, 2, 3])
+def test_close_fingerprints_connect_like_all_pairs(spark, bits):
     chance = random.Random(5)
     prints = set()
     for _ in range(12):
@@ -45,11 +70,11 @@ def test_close_fingerprints_connect_like_all_pairs(spark):
         prints |= {base} | {base ^ sum(1 << b for b in chance.sample(range(64), chance.randint(1, 5))) for _ in range(12)}
     signed = [p - 2**64 if p >> 63 else p for p in prints]
     table = spark.createDataFrame([(p,) for p in signed], "u long")
-    near = [(a, b) for a, b in itertools.combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= 3]
+    near = [(a, b) for a, b in itertools.combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= bits]
     wanted = groups(signed, near)
-    assert len(set(wanted.values())) < len(signed)
+    assert bits == 0 or len(set(wanted.values())) < len(signed)
     for dense in (256, 1):
-        links = [(r["u"], r["v"]) for r in simhash.close_fingerprints(table, 3, dense).collect()]
+        links = [(r["u"], r["v"]) for r in simhash.close_fingerprints(table, bits, dense).collect()]
         assert groups(signed, links) == wanted
 
 
