@@ -16,6 +16,7 @@ failed task leaves behind is never read.
 from __future__ import annotations
 
 import itertools
+import os
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -42,6 +43,8 @@ FILE_BYTES = 1 << 30
 OUTPUT_TOKENS = 1 << 20
 #: Distinct pieces of text whose tokens a task remembers.
 KNOWN_PIECES = 1 << 18
+#: Pieces that go through the tokenizer together.
+ENCODED_AT_ONCE = 1 << 13
 
 
 # Directly addressable codes
@@ -129,30 +132,41 @@ def text_encoder(tokenizer: str, classes: np.ndarray, end: int) -> Callable[[pa.
     ``tokenizer`` is the content of a byte-level BPE's file.  Every text closes
     with the id ``end``.  Each distinct piece of text goes through the tokenizer once.
     """
+    # Tasks fill the cores; threads of the tokenizer would only compete with them.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     library, known = Tokenizer.from_str(tokenizer), {}
     special = {token.content: number for number, token in library.get_added_tokens_decoder().items()}
+    # Token ids of all known pieces end to end, and where those of each piece end.
+    flat, stops = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal flat, stops
         parts, closing, text_parts = _segments(texts, special, end)
         pieces, rows = split_pretokens(parts, classes)
         codes, distinct = word_codes(pieces)
-        words = distinct.to_pylist()
         if len(known) > KNOWN_PIECES:
             known.clear()
+            flat, stops = flat[:0], stops[:1]
+        words = distinct.to_pylist()
         new = [word for word in words if word not in known]
-        found = library.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        known.update((word, one.ids) for word, one in zip(new, found, strict=True))
+        for start in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[start : start + ENCODED_AT_ONCE]
+            ids = [one.ids for one in library.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)]
+            known.update(zip(some, range(len(known), len(known) + len(some)), strict=True))
+            flat = np.append(flat, np.fromiter(itertools.chain.from_iterable(ids), np.uint32))
+            stops = np.append(stops, stops[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))))
 
         # Closing ids are pieces of one token, put in after the last piece of their part.
         closers, chosen = np.unique(closing, return_inverse=True)
-        ids = [*(known[word] for word in words), *([closer] for closer in closers.tolist())]
+        place = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        sizes = np.append(np.diff(stops)[place], np.ones(len(closers), np.int64))
+        starts = np.append(stops[place], len(flat) + np.arange(len(closers)))
         codes = np.insert(codes, rows[1:], len(words) + chosen)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(itertools.chain.from_iterable(ids), np.uint32, sizes.sum())
         own = sizes[codes]
         ends = np.append(0, np.cumsum(own))
-        tokens = flat[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], own)]
-        return tokens, ends[(rows + np.arange(len(rows)))[text_parts]]
+        at = np.repeat(starts[codes] - ends[:-1], own)
+        at += np.arange(len(at))
+        return np.append(flat, closers.astype(np.uint32))[at], ends[(rows + np.arange(len(rows)))[text_parts]]
 
     return encode
 
