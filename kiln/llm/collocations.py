@@ -229,6 +229,13 @@ def _frequent_bits(docs: DataFrame, size: int, least: int, bitmap: np.ndarray) -
     return found
 
 
+def _stored(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
 def count_phrases(
     docs: DataFrame, least: int = 100, longest: int = 5, text_column: str = "text", lang_column: str = "lang"
 ) -> DataFrame:
@@ -244,26 +251,64 @@ def count_phrases(
     # Of the longest phrases, few are left once both their parts must be frequent.
     for size in range(1, longest):
         bitmap = _frequent_bits(source, size, least, bitmap)
+    groups = group_count(docs)
     schema = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("times", pa.int64())])
+    packed = pa.schema([("part", pa.int32()), ("counts", pa.binary())])
+
+    def listed(names: pa.Array, distinct: pa.Array, found: Phrases, size: int) -> pa.RecordBatch:
+        words = [distinct.take(pa.array(found.words[:, k])) for k in range(size)]
+        phrase = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string())
+        columns = [names.take(pa.array(found.langs)), pa.array(np.full(len(phrase), size, np.int32)), phrase.cast(pa.string())]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(found.times)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, langs in _chunks(batches):
             names = word_codes(langs)[1].cast(pa.string())
             distinct, phrases = text_phrases(texts, langs, longest, bitmap)
+            lists, parts = [], []
             for size, found in enumerate(phrases, 1):
                 if size == 1:
                     total = np.bincount(found.langs, found.times, len(names)).astype(np.int64)
                     columns = [names, pa.array([0] * len(names), pa.int32()), pa.array([""] * len(names)), pa.array(total)]
-                    yield pa.RecordBatch.from_arrays(columns, schema=schema)
-                kept = np.flatnonzero(passing(found.hashes, bitmap)) if size < longest else np.arange(len(found.times))
-                words = [distinct.take(pa.array(found.words[kept, k])) for k in range(size)]
-                phrase = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string())
-                columns = [names.take(pa.array(found.langs[kept])), pa.array(np.full(len(kept), size, np.int32)),
-                           phrase.cast(pa.string()), pa.array(found.times[kept])]
-                yield pa.RecordBatch.from_arrays(columns, schema=schema)
-
-    counted = source.mapInArrow(run, "lang string, size int, phrase string, times long")
-    return counted.groupBy("lang", "size", "phrase").agg(F.sum("times").alias("times")).where((F.col("size") == 0) | (F.col("times") >= least))
+                    lists.append(pa.RecordBatch.from_arrays(columns, schema=schema))
+                    parts.append((_hashes(names) % np.uint64(groups)).astype(np.int64))
+                if size < longest:
+                    kept = passing(found.hashes, bitmap)
+                    found = Phrases(*(column[kept] for column in found))
+                lists.append(listed(names, distinct, found, size))
+                parts.append((found.hashes % np.uint64(groups)).astype(np.int64))
+            # Equal phrases of all tasks have the same hash, so they meet in one group.
+            part = np.concatenate(parts)
+            order = np.argsort(part, kind="stable")
+            ordered = pa.Table.from_batches(lists).combine_chunks().take(pa.array(order))
+            bounds = np.searchsorted(part[order], np.arange(groups + 1))
+            rows = [
+                {"part": own, "counts": _stored(ordered.slice(bounds[own], bounds[own + 1] - bounds[own]))}
+                for own in np.flatnonzero(np.diff(bounds)).tolist()
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema=packed)
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        total = pa.concat_tables(tables).group_by(["lang", "size", "phrase"]).aggregate([("times", "sum")])
+        return total.rename_columns({"times_sum": "times"}).select(schema.names)
+
+    def frequent(total: pa.Table) -> list[pa.RecordBatch]:
+        kept = pc.or_(pc.equal(total["size"], 0), pc.greater_equal(total["times"], least))
+        return total.filter(kept).to_batches()
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total, waiting = None, schema.empty_table(), []
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["part"] != part:
+                yield from frequent(summed([total, *waiting]))
+                part, total, waiting = row["part"], schema.empty_table(), []
+            waiting.append(pa.ipc.open_stream(row["counts"]).read_all())
+            if sum(table.num_rows for table in waiting) > max(HELD, total.num_rows):
+                total, waiting = summed([total, *waiting]), []
+        yield from frequent(summed([total, *waiting]))
+
+    counted = source.mapInArrow(run, "part int, counts binary").repartition("part").sortWithinPartitions("part")
+    return counted.mapInArrow(add, "lang string, size int, phrase string, times long")
 
 
 def rank_collocations(counts: DataFrame, top: int = 2000) -> DataFrame:
