@@ -186,7 +186,7 @@ def with_open_windows(
         events = events.where(events_filter)
     if watermark is not None:
         since = F.to_timestamp(F.lit(watermark)) - F.expr(f"INTERVAL {size}") - F.expr(f"INTERVAL {size}")
-        events = events.where((F.col("event_date") >= F.to_date(since)) & (F.col("event_time") >= since))
+        events = events.where((F.col("event_date") >= utc_date(since)) & (F.col("event_time") >= since))
     open_rows = _window_counts(events, size, slide, by, measures)
     if closed is None:
         return open_rows
@@ -261,7 +261,7 @@ def with_open_sessions(spark: SparkSession, table: str, closed: DataFrame | None
     cols = ["anonymous_id", "session_start", "session_end", "events", "page_views", "account_id"]
     if watermark is not None:
         since = F.to_timestamp(F.lit(watermark)) - F.expr(f"INTERVAL {_GAP_SECONDS} SECONDS")
-        recent = events.where((F.col("event_date") >= F.to_date(since)) & (F.col("event_time") >= since))
+        recent = events.where((F.col("event_date") >= utc_date(since)) & (F.col("event_time") >= since))
         events = events.join(recent.select("anonymous_id").distinct(), "anonymous_id", "left_semi")
     c = closed.select(
         F.col("anonymous_id").alias("__a"), F.col("session_start").alias("__s"), F.col("session_end").alias("__e")
@@ -271,6 +271,60 @@ def with_open_sessions(spark: SparkSession, table: str, closed: DataFrame | None
     return closed.select(*cols).unionByName(sessions_of(uncovered).select(*cols))
 
 
+# ---------------------------------------------------------------- abandoned carts
+
+CART_COLUMNS = ["anonymous_id", "account_id", "product_id", "added_at"]
+
+
+def _carts_without_purchase(events: DataFrame, hours: int) -> DataFrame:
+    """Distinct cart additions that no purchase of the device follows within ``hours``; of a stream or a table."""
+    carts = events.where("event_type = 'add_to_cart'").select(*CART_COLUMNS[:3], F.col("event_time").alias("added_at"))
+    bought = events.where("event_type = 'purchase'").select(
+        F.col("anonymous_id").alias("buyer"), F.col("event_time").alias("bought_at")
+    )
+    follows = (
+        (F.col("anonymous_id") == F.col("buyer"))
+        & (F.col("bought_at") >= F.col("added_at"))
+        & (F.col("bought_at") < F.col("added_at") + F.expr(f"INTERVAL {hours} HOURS"))
+    )
+    joined = carts.dropDuplicates(CART_COLUMNS).join(bought, follows, "left_outer")
+    return joined.where("buyer is null").select(CART_COLUMNS)
+
+
+def stream_carts_left(
+    spark: SparkSession, table: str, out: str, checkpoint: str, hours: int = 24, delay: str = WATERMARK_DELAY
+) -> DataFrame:
+    """Products added to a cart without a purchase by the device within ``hours``, over the event table stream.
+
+    An outer join of two streams, bounded in time: additions and purchases are
+    held until the watermark has passed them, and an addition goes to ``out``
+    once no purchase can still arrive for it.  Additions whose time is not over
+    at the end of the input are worked out from the last days of the event table.
+    """
+    events = event_table_stream(spark, table).withWatermark("event_time", delay)
+    left = _carts_without_purchase(events, hours)
+    query = run_available(left.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    closed = spark.read.parquet(out) if exists(spark, f"{out}/_spark_metadata") else None
+    return with_open_carts(spark, table, closed, final_watermark(query), hours)
+
+
+def with_open_carts(
+    spark: SparkSession, table: str, closed: DataFrame | None, watermark: str | None, hours: int
+) -> DataFrame:
+    """``closed`` carts plus those that the stream still holds."""
+    events = read_event_table(spark, table)
+    if closed is None:
+        return _carts_without_purchase(events, hours)
+    if watermark is not None:
+        # The stream holds what was added less than ``hours`` before its watermark; one more hour is no harm.
+        since = F.to_timestamp(F.lit(watermark)) - F.expr(f"INTERVAL {hours + 1} HOURS")
+        events = events.where((F.col("event_date") >= utc_date(since)) & (F.col("event_time") >= since))
+    known = closed.select([F.col(name).alias(f"__{name}") for name in CART_COLUMNS])
+    same = [F.col(name).eqNullSafe(F.col(f"__{name}")) for name in CART_COLUMNS]
+    still_open = _carts_without_purchase(events, hours).join(known, same, "left_anti")
+    return closed.select(CART_COLUMNS).unionByName(still_open)
+
+
 # ---------------------------------------------------------------- enrichment
 
 

@@ -17,7 +17,11 @@ from pyspark.sql import types as T
 from kiln.plans.accounts import billing_current, billing_state
 from kiln.plans.orders import TYPED_ORDER_COLUMNS, check_orders, conform_orders
 from kiln.plans.partners import LOADED_FILE_COLUMNS, REJECT_COLUMNS, STOCK_COLUMNS, ingest_files
-from kiln.streaming.runner import Ledger, exists, once_per_batch, read_file_stream, run_available
+from kiln.sources.parts import PartTable
+from kiln.streaming.runner import exists, read_file_stream, run_available
+
+#: Buckets of a new account state table.
+ACCOUNT_BUCKETS = 64
 
 # Declared schema of the order feed files (everything arrives as text but the load times).
 ORDER_FEED_SCHEMA = T.StructType(
@@ -127,42 +131,43 @@ def read_validated(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- billing change log
 
 
-def _latest_state(ledger: Ledger) -> int | None:
-    seen = ledger.records()
-    if seen is None:
-        return None
-    return seen.agg(F.max("batch_id")).first()[0]
-
-
-def _apply_into(spark: SparkSession, table: str, ledger: Ledger):
-    def apply(batch: DataFrame, batch_id: int) -> DataFrame:
-        last = _latest_state(ledger)
-        state = spark.read.parquet(f"{table}/version={last}") if last is not None else None
-        billing_state(batch, state).write.mode("overwrite").parquet(f"{table}/version={batch_id}")
-        return spark.createDataFrame([(batch_id,)], "version long")
+def _apply_into(table: PartTable, buckets: int):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if table.applied(batch_id):
+            return
+        # The first batch fixes the number of buckets; the table keeps it as its note.
+        number = int(table.folders()[1] or buckets)
+        bucket = F.pmod(F.xxhash64("account_id"), F.lit(number)).cast("int")
+        # One row a bucket at most.
+        touched = [row[0] for row in batch.select(bucket).distinct().collect()]
+        state = table.read(touched)
+        table.replace(billing_state(batch, state).withColumn("bucket", bucket), batch_id, str(number))
 
-    return once_per_batch(ledger, apply)
+    return run
 
 
-def apply_change_stream(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+def apply_change_stream(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, buckets: int = ACCOUNT_BUCKETS
+) -> DataFrame:
     """Keep the billing account state in ``table`` current from the streamed change log.
 
-    Every micro-batch folds its rows into the latest state version and writes
-    the next version (tombstones kept, highest lsn wins), then records the
-    batch in the ledger; a batch already in the ledger is skipped.  Returns
-    the live accounts of the latest version.
+    The state lies in buckets by a hash of the account.  Every micro-batch folds its
+    rows into the buckets it touches (tombstones kept, highest lsn wins); the
+    others keep their files.  A batch applied before is skipped.  Returns the
+    live accounts.
     """
     stream = read_file_stream(spark, landing, ACCOUNT_CHANGE_SCHEMA)
-    ledger = Ledger(spark, f"{table}/_ledger")
-    run_available(stream.writeStream.foreachBatch(_apply_into(spark, table, ledger)), checkpoint)
+    sink = _apply_into(PartTable(spark, table, "bucket"), buckets)
+    run_available(stream.writeStream.foreachBatch(sink), checkpoint)
     return read_current_accounts(spark, table)
 
 
 def read_current_accounts(spark: SparkSession, table: str) -> DataFrame:
-    last = _latest_state(Ledger(spark, f"{table}/_ledger"))
-    if last is None:
+    """The live accounts of a state table that ``apply_change_stream`` keeps."""
+    state = PartTable(spark, table, "bucket").read()
+    if state is None:
         raise ValueError(f"no change batch has been applied to {table}")
-    return billing_current(spark.read.parquet(f"{table}/version={last}"))
+    return billing_current(state)
 
 
 # ---------------------------------------------------------------- partner files
