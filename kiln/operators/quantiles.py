@@ -17,22 +17,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.operators.ranks import count_below
 
-def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float], large_groups: bool = False
+) -> DataFrame:
     """Per group of ``by``: ``n`` (non-null values) and one double column per
     entry of ``probs`` (name -> probability), interpolated at position
     ``p * (n - 1)`` of the ascending values, counted from 0.
+
+    With ``large_groups``, the distinct values of one group are ranked by many
+    tasks; that suits few groups, such as currencies.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__c"))
-    upto = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*by)
-    ranked = counts.select(
-        *by,
-        F.col(value).cast("double").alias("__v"),
-        (F.sum("__c").over(upto) - F.col("__c")).alias("__lo"),
-        (F.sum("__c").over(upto) - 1).alias("__hi"),
-        F.sum("__c").over(whole).alias("__n"),
-    )
+    known = df.where(F.col(value).isNotNull())
+    if large_groups:
+        ranked = count_below(known, by, value).select(
+            *by,
+            F.col(value).cast("double").alias("__v"),
+            F.col("below").alias("__lo"),
+            (F.col("below") + F.col("n") - 1).alias("__hi"),
+            F.col("total").alias("__n"),
+        )
+    else:
+        counts = known.groupBy(*by, value).agg(F.count(F.lit(1)).alias("__c"))
+        upto = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        ranked = counts.select(
+            *by,
+            F.col(value).cast("double").alias("__v"),
+            (F.sum("__c").over(upto) - F.col("__c")).alias("__lo"),
+            (F.sum("__c").over(upto) - 1).alias("__hi"),
+            F.sum("__c").over(Window.partitionBy(*by)).alias("__n"),
+        )
     aggs = [F.first("__n").alias("n")]
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("__n") - 1)

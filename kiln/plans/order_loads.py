@@ -6,6 +6,7 @@ The order table is stored as one folder per load window::
     <table>/orders/window=<low>_<high>/order_date=<day>/part-*.parquet
     <table>/rejects/window=<low>_<high>/part-*.parquet
     <table>/cursor/window=<low>_<high>/part-*.parquet   (one row: the high bound)
+    <table>/retries/{orders,rejects,finished}/...       (rejects checked again)
 
 A load writes only its own window's folders, so its cost grows with the
 window, not with the table; rerunning a window overwrites that window's
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators.dedupe import keep_latest
+from kiln.plans.accounts import extract_of
 from kiln.plans.lines import check_lines, line_rules
 from kiln.plans.orders import (
     LOADED_ORDER_COLUMNS,
@@ -33,9 +35,10 @@ from kiln.plans.orders import (
     latest_valid_orders,
     order_rules,
 )
-from kiln.session import new_output_dir
+from kiln.session import cut_lineage, new_output_dir
 from kiln.sources.bodies import is_json_object
 from kiln.sources.tables import read_table, rebalanced_by
+from kiln.streaming.runner import Ledger
 
 UTC = dt.timezone.utc
 
@@ -97,14 +100,75 @@ def read_cursor(spark: SparkSession, table: str):
         raise
 
 
+def _retries(spark: SparkSession, table: str) -> Ledger:
+    """The finished retries of an order table; each names the load windows whose rejects it has checked."""
+    return Ledger(spark, f"{table}/retries/finished")
+
+
+def _last_retry(spark: SparkSession, table: str) -> int | None:
+    finished = _retries(spark, table).records()
+    return None if finished is None else finished.agg(F.max("batch_id")).first()[0]
+
+
 def read_orders_table(spark: SparkSession, table: str) -> DataFrame:
-    """The order table: the latest row per order_ref over all loaded windows."""
-    rows = spark.read.parquet(f"{table}/orders").drop("window")
+    """The order table: the latest row per order_ref over all loaded windows and finished retries."""
+    rows, last = spark.read.parquet(f"{table}/orders").drop("window"), _last_retry(spark, table)
+    if last is not None:
+        recovered = spark.read.parquet(f"{table}/retries/orders").where(F.col("retry") <= last)
+        rows = rows.unionByName(recovered.drop("retry"))
     return keep_latest(rows, ["order_ref"], "extracted_at").select(*LOADED_ORDER_COLUMNS)
 
 
+def _quarantine(spark: SparkSession, table: str) -> DataFrame:
+    rejects, last = spark.read.parquet(f"{table}/rejects"), _last_retry(spark, table)
+    if last is None:
+        return rejects
+    checked = spark.read.parquet(_retries(spark, table).path(last)).select("window")
+    left = spark.read.parquet(f"{table}/retries/rejects/retry={last}")
+    # One row a load window.
+    return rejects.join(F.broadcast(checked), "window", "left_anti").unionByName(left)
+
+
 def read_rejects(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/rejects").drop("window")
+    """The quarantine: every rejected row with the rules that it still breaks."""
+    return _quarantine(spark, table).drop("window")
+
+
+def retry_rejects(spark: SparkSession, table: str, snapshots: DataFrame) -> DataFrame:
+    """Check the quarantine again, load what is valid now, and return the orders that this added or replaced.
+
+    Recovered rows go to the order table unless it holds a later row of their
+    order; the quarantine keeps the rest with new rule names.  Readers see
+    both changes at once, when the retry is entered as finished.  One that
+    breaks off changes nothing, and the next takes its place.  Where no row's
+    rules have changed, nothing is written.
+
+    A window that is loaded again after a retry shows the retry's rejects until the next one.
+    """
+    quarantine = _quarantine(spark, table).withColumnRenamed("failed_rules", "broken")
+    checked = cut_lineage(check_orders(quarantine, snapshots, "broken", "window"))
+    recovered = latest_valid_orders(checked)
+    if checked.where("is_valid or failed_rules != broken").isEmpty():
+        return recovered
+    last = _last_retry(spark, table)
+    number = 0 if last is None else last + 1
+    stored = read_orders_table(spark, table).select("order_ref", F.col("extracted_at").alias("stored_at"))
+    newer = recovered.join(stored, "order_ref", "left").where("stored_at is null or extracted_at > stored_at")
+    newer.select(LOADED_ORDER_COLUMNS).write.mode("overwrite").parquet(f"{table}/retries/orders/retry={number}")
+    left = checked.where("not is_valid").select(*TYPED_ORDER_COLUMNS, "failed_rules", "window")
+    left.write.mode("overwrite").parquet(f"{table}/retries/rejects/retry={number}")
+    windows = spark.read.parquet(f"{table}/rejects").select("window").distinct()
+    _retries(spark, table).mark(number, windows)
+    return spark.read.parquet(f"{table}/retries/orders/retry={number}")
+
+
+def retry_rejected_orders(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Load all orders while only the first CRM extract is known, then retry the rejects once the others are there."""
+    table = table or new_output_dir(spark, "retried_orders")
+    feed, snapshots = read_table(spark, folder, "order_feed"), read_table(spark, folder, "account_snapshots")
+    _, first = extract_of(snapshots, "earliest")
+    load_orders_window(spark, feed, first, table, None, latest_arrival(feed))
+    return retry_rejects(spark, table, snapshots)
 
 
 def load_orders_incremental(

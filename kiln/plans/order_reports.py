@@ -63,8 +63,9 @@ def flag_order_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     counts, so a currency with most of the orders is never gathered whole.
     """
     o = orders_from(spark, folder).select("order_ref", "currency", "total_amount")
-    q = exact_quantiles(o, ["currency"], "total_amount", {"q1": 0.25, "q3": 0.75}).drop("n")
-    j = o.join(q, "currency", "left")
+    q = exact_quantiles(o, ["currency"], "total_amount", {"q1": 0.25, "q3": 0.75}, large_groups=True).drop("n")
+    # One row a currency, so this side always fits.
+    j = o.join(F.broadcast(q), "currency", "left")
     iqr = F.col("q3") - F.col("q1")
     amt = F.col("total_amount").cast("double")
     flag = (amt < F.col("q1") - OUTLIER_IQR_FACTOR * iqr) | (amt > F.col("q3") + OUTLIER_IQR_FACTOR * iqr)

@@ -83,10 +83,10 @@ def order_rules():
     ]
 
 
-def check_orders(typed: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add ``failed_rules`` and ``is_valid`` to typed orders (one row per input row)."""
+def check_orders(typed: DataFrame, snapshots: DataFrame, *kept: str) -> DataFrame:
+    """Add ``failed_rules`` and ``is_valid`` to typed orders (one row per input row); columns ``kept`` stay too."""
     flagged = key_exists(typed, known_account_ids(snapshots), "account_id", "__known_account")
-    return validate_rows(flagged, order_rules()).select(*TYPED_ORDER_COLUMNS, "failed_rules", "is_valid")
+    return validate_rows(flagged, order_rules()).select(*TYPED_ORDER_COLUMNS, *kept, "failed_rules", "is_valid")
 
 
 def extract_window(feed: DataFrame, low, high, column: str = "ingested_at") -> DataFrame:
