@@ -10,7 +10,7 @@ cheap; the few extract dates are handled as a tiny broadcast table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions import clean_email, collapse_whitespace, trim_ws
@@ -253,6 +253,16 @@ def build_account_history_scd2(spark: SparkSession, folder: str, target: str | N
     return read_account_history(spark, target)
 
 
+def account_segment_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how many accounts moved from one segment to another, by the type 2 account dimension."""
+    versions = account_history(read_table(spark, folder, "account_snapshots"))
+    before = F.lag("segment").over(Window.partitionBy("account_id").orderBy("version"))
+    moves = versions.select("account_id", "version", F.trunc("valid_from", "month").alias("month"), before.alias("from_segment"), "segment")
+    # An account's first version is no move.
+    moves = moves.where("version > 1 and not (from_segment <=> segment)").withColumnRenamed("segment", "to_segment")
+    return moves.groupBy("month", "from_segment", "to_segment").agg(F.count_distinct("account_id").alias("accounts"))
+
+
 def apply_account_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Current billing accounts from the change log; tombstones are stored, not shown."""
     target = target or new_output_dir(spark, "billing_accounts")
