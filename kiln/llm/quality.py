@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from kiln.llm.arrays import NOT_SPACE, binary_array, row_sums, runs, slices, split_words, text_bytes, word_codes
 
 SYMBOLS = b"#*$%&|<>"
-SENTENCE_MARKS = b".!?"
+#: Characters that close a sentence, in the scripts of the world.
+SENTENCE_ENDS = '.!?"…”»。！？।॥؟۔։።'
 
 #: Notices that sites add to every page, in any case.
 BOILERPLATE = (
@@ -98,6 +99,17 @@ def repeated_words(codes: np.ndarray, rows: np.ndarray, window: int) -> np.ndarr
     return row_sums(np.cumsum(change[:-1]) > 0, rows)
 
 
+def last_characters(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The UTF-8 bytes of the character before each end, as one number."""
+    at = ends - 1
+    number, inside = data[at].astype(np.int64), (data[at] & 0xC0) == 0x80
+    for shift in (8, 16, 24):
+        at = at - inside
+        number |= np.where(inside, data[at].astype(np.int64) << shift, 0)
+        inside &= (data[at] & 0xC0) == 0x80
+    return number
+
+
 def judge_texts(texts: pa.Array, rules: QualityRules) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
     """Measures per text; for each line that is not empty whether it stays; and the lines' bounds per text."""
     data, offsets = text_bytes(texts)
@@ -120,7 +132,7 @@ def judge_texts(texts: pa.Array, rules: QualityRules) -> tuple[dict[str, np.ndar
 
     symbols = np.flatnonzero(_table(SYMBOLS)[data])
     final = data[words.ends - 1]
-    closes = _table(SENTENCE_MARKS + b'"')[final] | (final >= 0x80) & np.isin(final, [0xA6, 0x9D, 0xBB, 0x82])
+    closes = np.isin(last_characters(data, words.ends), [int.from_bytes(c.encode()) for c in SENTENCE_ENDS])
     shouts = (final == ord("!")) & (data[np.maximum(words.ends - 2, 0)] == ord("!"))
     marked = np.zeros(len(codes), bool)
     holder = np.searchsorted(words.starts, symbols, side="right") - 1

@@ -12,16 +12,19 @@ from __future__ import annotations
 
 import itertools
 import json
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.arrays import binary_array, row_sums, slices, text_bytes, word_codes
+from kiln.llm.blocks import pack, unpack
 from kiln.llm.pretokens import NUMBER, SPACE, character_classes, contraction_lengths, pack_classes, unpack_classes
 
 #: Words whose counts a task remembers before it starts afresh.
@@ -177,27 +180,34 @@ def split_pieces(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.nda
     return binary_array(data[inside], lengths), np.searchsorted(begin, offsets), first
 
 
-def _texts(column: pa.Array, special: tuple[str, ...]) -> tuple[list[str], np.ndarray]:
-    """Normalized texts without the special tokens that they spell out, and how many those were."""
-    texts, spelled = column.to_pylist(), np.zeros(len(column), np.int64)
+def _texts(column: pa.Array, special: tuple[str, ...]) -> tuple[list[str], dict[int, np.ndarray]]:
+    """Normalized texts with a space for each special token that they spell out, and where those of each text are."""
+    texts, spelled = column.to_pylist(), {}
+    marks = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
     for i, text in enumerate(texts):
-        text = text or ""
-        if "<|" in text:
-            for token in special:
-                spelled[i] += text.count(token)
-                text = text.replace(token, " ")
-        texts[i] = normalized(text)
+        parts = [normalized(part) for part in marks.split(text or "")] if "<|" in (text or "") else [normalized(text or "")]
+        if len(parts) > 1:
+            spelled[i] = np.cumsum([len(part) + 1 for part in parts[:-1]]) - 1
+        texts[i] = " ".join(parts)
     return texts, spelled
 
 
 def count_tokens(
-    docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text_column: str = "text", budget: int = 2048
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    budget: int = 2048,
+    keep_words: bool = False,
 ) -> DataFrame:
     """``(id, n_bytes, n_tokens, fitting_chars)`` for every row.
 
     ``fitting_chars`` is the length of the longest prefix of the normalized
     text with ``budget`` tokens or fewer.  A special token that a text spells
     out counts as one token and as one space.  Null texts are empty.
+
+    With ``keep_words`` a column ``words`` holds the start and the tokens of every
+    word, from which ``fitting_words`` answers any budget without the text.
     """
     ids = docs.schema[id_column].dataType.simpleString()
     classes = pack_classes(character_classes())
@@ -215,29 +225,55 @@ def count_tokens(
             known.update(zip(fresh, vocabulary.word_counts(fresh), strict=True))
             counts = np.fromiter(map(known.__getitem__, listed), np.int64, len(listed))
             per_piece = counts[codes]
-            total = row_sums(per_piece, rows) + spelled
-            fitting = np.array([len(text) for text in texts], np.int64)
-            before = np.append(0, np.cumsum(fitting))
-            for i in np.flatnonzero(total > budget).tolist():
+            total = row_sums(per_piece, rows)
+            for i, places in spelled.items():
+                total[i] += len(places)
+            length = np.array([len(text) for text in texts], np.int64)
+            before, fitting, kept = np.append(0, np.cumsum(length)), length.copy(), []
+            for i in range(len(texts)) if keep_words else np.flatnonzero(total > budget).tolist():
                 span = slice(rows[i], rows[i + 1])
-                fitting[i] = _fitting(vocabulary, pieces[span], per_piece[span], first[span] - before[i], budget - spelled[i])
+                places = spelled.get(i, np.empty(0, np.int64))
+                starts, order = np.append(first[span] - before[i], places), None
+                if len(places):
+                    order = np.argsort(starts)
+                    starts = starts[order]
+                tokens = np.append(per_piece[span], np.ones(len(places), np.int64))
+                tokens = tokens if order is None else tokens[order]
+                if total[i] > budget:
+                    at = int(np.searchsorted(np.cumsum(tokens), budget, side="right"))
+                    own = at if order is None else int(order[at])
+                    word = pieces[rows[i] + own].as_py() if own < rows[i + 1] - rows[i] else b""
+                    fitting[i] = starts[at] + _fitting(vocabulary, word, budget - int(tokens[:at].sum()))
+                if keep_words:
+                    kept.append(pack(np.concatenate([np.diff(starts, prepend=0, append=length[i]), tokens])))
             size = np.diff(text_bytes(part.column("text"))[1])
-            yield pa.RecordBatch.from_pydict(
-                {"id": part.column("id"), "n_bytes": size, "n_tokens": total, "fitting_chars": fitting}
-            )
+            columns = {"id": part.column("id"), "n_bytes": size, "n_tokens": total, "fitting_chars": fitting}
+            yield pa.RecordBatch.from_pydict(columns | ({"words": pa.array(kept, pa.binary())} if keep_words else {}))
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return source.mapInArrow(run, f"id {ids}, n_bytes long, n_tokens long, fitting_chars long")
-
-
-def _fitting(vocabulary: Vocabulary, pieces: pa.Array, counts: np.ndarray, first: np.ndarray, budget: int) -> int:
-    """Characters before the budget runs out: whole words, then what still fits of the next."""
-    spent = np.cumsum(counts)
-    whole = int(np.searchsorted(spent, budget, side="right"))
-    if whole == len(counts) or budget < 0:
-        return int(first[0]) if budget < 0 else int(first[-1])
-    left = budget - (int(spent[whole - 1]) if whole else 0)
-    word = pieces[whole].as_py()
-    fits = [end for end, count in enumerate(vocabulary.prefix_counts(word), 1) if count <= left]
+    types = f"id {ids}, n_bytes long, n_tokens long, fitting_chars long"
+    return source.mapInArrow(run, types + ", words binary" * keep_words)
+
+
+def _fitting(vocabulary: Vocabulary, word: bytes, budget: int) -> int:
+    """Characters of the longest prefix of ``word`` with ``budget`` tokens or fewer."""
+    fits = [end for end, count in enumerate(vocabulary.prefix_counts(word), 1) if count <= budget]
     ends = [end for end in fits if end == len(word) or word[end] & 0xC0 != 0x80]
-    return int(first[whole]) + (len(word[: ends[-1]].decode()) if ends else 0)
+    return len(word[: ends[-1]].decode()) if ends else 0
+
+
+def fitting_words(counted: DataFrame, budget: int) -> DataFrame:
+    """``counted`` with ``word_chars``: where the first word starts that exceeds ``budget`` tokens, or the text's length.
+
+    Reads the column ``words`` that ``count_tokens`` keeps, so a new budget needs no text.
+    """
+
+    def cut(words: pd.Series) -> pd.Series:
+        ends = []
+        for packed in words:
+            numbers = unpack(packed).astype(np.int64)
+            starts, tokens = np.cumsum(numbers[: len(numbers) // 2 + 1]), numbers[len(numbers) // 2 + 1 :]
+            ends.append(int(starts[np.searchsorted(np.cumsum(tokens), budget, side="right")]))
+        return pd.Series(ends, dtype="int64")
+
+    return counted.withColumn("word_chars", F.pandas_udf(cut, "long")("words"))

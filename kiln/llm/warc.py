@@ -174,27 +174,32 @@ def records_in_range(file: pa.NativeFile, start: int, end: int) -> Iterator[byte
         window.skip(member[1])
 
 
-def _page_id(record_id: str) -> str | None:
-    return record_id.removeprefix("<urn:page:").removesuffix(">") or None
+def _page_id(record_id: str | None) -> str | None:
+    return (record_id or "").removeprefix("<").removesuffix(">").removeprefix("urn:page:") or None
 
 
 def _parsed(record: bytes) -> dict:
-    """The fields of a record; ``intact`` tells whether a response's payload has its digest."""
+    """The fields of a record of any type; ``intact`` tells whether a payload has its stated SHA-1 digest."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = re.search(rb"(?i)\r\ncontent-length: (\d+)", http)
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    full = fields["WARC-Type"] == "response"
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    kind, length = fields.get("warc-type"), fields.get("content-length", "")
+    payload, size = rest[: int(length)] if length.isdecimal() else rest, None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        size = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
+    stated, full = fields.get("warc-payload-digest"), kind != "revisit"
+    own = base64.b32encode(hashlib.sha1(payload).digest()).decode() if full else None
+    known = stated is not None and stated.startswith("sha1:")
     return {
-        "id": _page_id(fields["WARC-Record-ID"]),
-        "url": fields.get("WARC-Target-URI"),
-        "record_type": fields["WARC-Type"],
-        "payload_bytes": int(size[1]) if size else len(payload),
-        "payload_digest": digest,
-        "refers_to": _page_id(fields.get("WARC-Refers-To", "")),
+        "id": _page_id(fields.get("warc-record-id")),
+        "url": fields.get("warc-target-uri"),
+        "record_type": kind,
+        "payload_bytes": len(payload) if full or not size else int(size[1]),
+        "payload_digest": stated.removeprefix("sha1:") if known else own or stated,
+        "refers_to": _page_id(fields.get("warc-refers-to")),
         "payload": payload if full else None,
-        "intact": not full or base64.b32encode(hashlib.sha1(payload).digest()).decode() == digest,
+        "intact": not full or (own == stated.removeprefix("sha1:") if known else None),
     }
 
 
@@ -204,6 +209,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES, payloads:
     Returns ``id, url, record_type, payload_bytes, payload_digest, refers_to,
     payload, intact``; ids are strings.  Revisits have the size and digest of
     the full payload but no ``payload``.  Without ``payloads`` that column is null.
+    Records of other types, and those without a SHA-1 digest, are returned too;
+    a digest that is not stated is worked out, and ``intact`` is null where there is nothing to compare.
     """
     start = F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(split_bytes).cast("long")))
     splits = archives.where("bytes > 0").select("path", start.alias("start"))
@@ -228,5 +235,7 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES, payloads:
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     types = "id string, url string, record_type string, payload_bytes long, payload_digest string"
-    dealt = splits.repartition("path", "start")
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    # An explicit number of partitions: adaptive execution would merge this short list into one task.
+    dealt = splits.repartition(max(1, min(splits.count(), 8 * cores)))
     return dealt.mapInArrow(run, f"{types}, refers_to string, payload binary, intact boolean")

@@ -2,11 +2,14 @@
 
 import base64
 import glob
+import gzip
 import hashlib
 import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from kiln.llm import sharding, url_rules, warc
 
 
@@ -108,6 +111,26 @@ def test_archives_give_back_every_page_in_any_split(spark, tmp_path):
     assert warc.read_archives(damaged).count() == warc.read_archives(whole).count() - 1
 
 
+def test_foreign_archives_are_read_by_many_tasks(spark, tmp_path):
+    # Made-up records as other crawlers write them.
+    http = b"HTTP/1.1 200 OK\r\ncontent-length: 4\r\n\r\npage"
+    records = [
+        b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Type: application/warc-fields\r\nContent-Length: 5\r\n\r\na: b\n\r\n\r\n",
+        b"WARC/1.0\r\nwarc-type:request\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Type: application/http;msgtype=request\r\n"
+        b"Content-Length: 18\r\n\r\nGET / HTTP/1.1\r\n\r\n\r\n\r\n",
+        b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:2>\r\nContent-Type: application/http; msgtype=response\r\n"
+        b"Content-Length: %d\r\n\r\n" % len(http) + http + b"\r\n\r\n",
+    ]
+    data = b"".join(map(gzip.compress, records * 20))
+    with open(f"{tmp_path}/other.warc.gz", "wb") as file:
+        file.write(data)
+    archive = spark.createDataFrame([(f"{tmp_path}/other.warc.gz", len(data))], "path string, bytes long")
+    found = warc.read_archives(archive, split_bytes=1000)
+    kinds = {(r["record_type"], r["id"], r["payload_bytes"], bytes(r["payload"]), r["intact"]) for r in found.collect()}
+    assert kinds == {("warcinfo", None, 5, b"a: b\n", None), ("request", "urn:uuid:1", 0, b"", None), ("response", "urn:uuid:2", 4, b"page", None)}
+    assert found.count() == 60 and found.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_archives_without_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(pages, f"file://{tmp_path}/none")).count() == 0

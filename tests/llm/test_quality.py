@@ -44,5 +44,18 @@ def test_bad_lines_go_and_junk_is_rejected(spark):
     assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == {1: "\n".join(lines), 2: "\n".join(lines)}
 
 
+def test_sentences_end_in_any_script(spark):
+    lines = {
+        "हिन्दी में यह एक वाक्य है।": True,
+        "главная новости контакт": False,
+        "これ は 文 です。": True,
+        "هل هذا سؤال؟": True,
+        "Startseite Kontakt Über": False,
+    }
+    docs = spark.createDataFrame([(n, "\n".join([line] * 2)) for n, line in enumerate(lines)], "doc_id int, text string")
+    found = {r["id"]: r["n_lost_words"] == 0 for r in quality.judge_documents(docs).collect()}
+    assert found == dict(enumerate(lines.values()))
+
+
 def test_no_documents(no_docs):
     assert quality.judge_documents(no_docs).count() == quality.clean_documents(no_docs).count() == 0

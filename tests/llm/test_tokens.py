@@ -59,6 +59,17 @@ def test_counts_equal_the_library(spark, odd_docs, odd_rows, tokenizer_path):
             assert end == len(text) or all(tokens(text[: end + more]) > budget for more in range(1, 4))
 
 
+def test_budgets_are_answered_from_stored_words(spark, tokenizer_path):
+    text = "a b c d e f g <|endoftext|><|endoftext|>"
+    docs = spark.createDataFrame([(1, text), (2, "<|endoftext|> a b"), (3, None), (4, " ")], "doc_id long, text string")
+    vocabulary = token_counts.read_vocabulary(tokenizer_path)
+    counted = token_counts.count_tokens(docs, vocabulary, budget=5, keep_words=True)
+    assert {r["id"]: (r["n_tokens"], r["fitting_chars"]) for r in counted.collect()} == {1: (9, 10), 2: (3, 5), 3: (0, 0), 4: (0, 1)}
+    for budget, wanted in ((0, [0, 0, 0, 1]), (2, [4, 4, 0, 1]), (7, [14, 5, 0, 1]), (8, [15, 5, 0, 1]), (9, [16, 5, 0, 1])):
+        found = token_counts.fitting_words(counted, budget).orderBy("id").collect()
+        assert [r["word_chars"] for r in found] == wanted
+
+
 def test_every_prefix_of_a_word_is_counted(tokenizer_path):
     library, vocabulary = Tokenizer.from_file(tokenizer_path), token_counts.read_vocabulary(tokenizer_path)
     words = ["schmetterling", "disgustingly", "aaaaaaaaaa", "thethethe"]
