@@ -8,6 +8,7 @@ long texts a batch happens to hold; a text is never cut.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -64,6 +65,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
+def byte_strings(values: pa.Array) -> list[bytes]:
+    """The values of a binary array; much faster than ``to_pylist`` for many short ones."""
+    data, offsets = text_bytes(values)
+    raw, bounds = data.tobytes(), offsets.tolist()
+    return [raw[start:end] for start, end in itertools.pairwise(bounds)]
+
+
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true values; no run crosses from one text into the next."""
     first, last = inside.copy(), inside.copy()

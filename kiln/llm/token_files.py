@@ -16,10 +16,10 @@ failed task leaves behind is never read.
 from __future__ import annotations
 
 import itertools
-import os
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kiln.llm.arrays import SLICE_BYTES, slices, word_codes
+from kiln.llm.arrays import SLICE_BYTES, byte_strings, slices, word_codes
 from kiln.llm.blocks import id_arrow_type
 from kiln.llm.pretokens import character_classes, pack_classes, split_pretokens, unpack_classes
+from kiln.llm.token_counts import byte_symbols
 from kiln.session import cut_lineage
 
 LEVELS = 4
@@ -43,8 +44,8 @@ FILE_BYTES = 1 << 30
 OUTPUT_TOKENS = 1 << 20
 #: Distinct pieces of text whose tokens a task remembers.
 KNOWN_PIECES = 1 << 18
-#: Pieces that go through the tokenizer together.
-ENCODED_AT_ONCE = 1 << 13
+#: The character that stands for each byte in the vocabulary.
+SYMBOLS = {byte: symbol for symbol, byte in byte_symbols().items()}
 
 
 # Directly addressable codes
@@ -126,16 +127,23 @@ def _segments(texts: pa.Array, special: dict[str, int], end: int) -> tuple[pa.Ar
     return pa.array(parts, pa.large_string()), np.array(closing), np.append(0, np.cumsum(sizes))
 
 
+@lru_cache(1)
+def _library(tokenizer: str) -> Tokenizer:
+    """The tokenizer of a file's content, kept for the next task of the same process."""
+    library = Tokenizer.from_str(tokenizer)
+    # Every piece comes once, so remembering words would only cost time.
+    library.model._resize_cache(0)
+    return library
+
+
 def text_encoder(tokenizer: str, classes: np.ndarray, end: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to all their token ids end to end, and the bounds of each text's ids.
 
     ``tokenizer`` is the content of a byte-level BPE's file.  Every text closes
     with the id ``end``.  Each distinct piece of text goes through the tokenizer once.
     """
-    # Tasks fill the cores; threads of the tokenizer would only compete with them.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    library, known = Tokenizer.from_str(tokenizer), {}
-    special = {token.content: number for number, token in library.get_added_tokens_decoder().items()}
+    library, known = _library(tokenizer), {}
+    model, special = library.model, {token.content: number for number, token in library.get_added_tokens_decoder().items()}
     # Token ids of all known pieces end to end, and where those of each piece end.
     flat, stops = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
@@ -147,14 +155,13 @@ def text_encoder(tokenizer: str, classes: np.ndarray, end: int) -> Callable[[pa.
         if len(known) > KNOWN_PIECES:
             known.clear()
             flat, stops = flat[:0], stops[:1]
-        words = distinct.to_pylist()
+        words = byte_strings(distinct)
         new = [word for word in words if word not in known]
-        for start in range(0, len(new), ENCODED_AT_ONCE):
-            some = new[start : start + ENCODED_AT_ONCE]
-            ids = [one.ids for one in library.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)]
-            known.update(zip(some, range(len(known), len(known) + len(some)), strict=True))
-            flat = np.append(flat, np.fromiter(itertools.chain.from_iterable(ids), np.uint32))
-            stops = np.append(stops, stops[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))))
+        # The texts are split already, so pieces go straight to the model.
+        ids = [[token.id for token in model.tokenize(word.decode("latin-1").translate(SYMBOLS))] for word in new]
+        known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+        flat = np.append(flat, np.fromiter(itertools.chain.from_iterable(ids), np.uint32))
+        stops = np.append(stops, stops[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))))
 
         # Closing ids are pieces of one token, put in after the last piece of their part.
         closers, chosen = np.unique(closing, return_inverse=True)
