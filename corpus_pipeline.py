@@ -38,7 +38,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of ten or more words that benchmark items hold out of the texts."""
+    """Cut passages of ten or more words that benchmark items hold out of the texts.
+
+    An item of fewer than ten words is a passage of its own, so it goes wherever it occurs whole.
+    """
     return _measured(decontaminate.remove_passages(docs, read_table(spark, folder, "benchmark"), window=10))
 
 
