@@ -52,8 +52,8 @@ LOADED_ORDER_COLUMNS = [
 # ---------------------------------------------------------------- building blocks
 
 
-def conform_orders(feed: DataFrame) -> DataFrame:
-    """Cast the text order feed to the typed order schema, never failing on a value."""
+def conform_orders(feed: DataFrame, *kept: str) -> DataFrame:
+    """Cast the text order feed to the typed order schema, never failing on a value; columns ``kept`` stay too."""
     return feed.select(
         "order_ref",
         parse_integer_text("account_id").alias("account_id"),
@@ -64,6 +64,7 @@ def conform_orders(feed: DataFrame) -> DataFrame:
         "channel",
         "ship_country",
         "extracted_at",
+        *kept,
     )
 
 
