@@ -1,10 +1,10 @@
 """Tables stored in parts that are replaced one by one.
 
 Replacing some parts writes only those, into a new folder, and then a list of
-the folder that holds each part.  Readers go by the newest list.  So they see a
+the folders that hold each part.  Readers go by the newest list.  So they see a
 part's old or new rows but never both, and a replacement that breaks off changes
 nothing.  A part is a value of one column, such as a day or a bucket of keys; the
-list has a row for each.
+list has a row for each, and one more for each load appended to it.
 """
 
 from __future__ import annotations
@@ -35,37 +35,55 @@ class PartTable:
     def applied(self, version: int) -> bool:
         return self._lists.applied(version)
 
-    def folders(self) -> tuple[dict[str, int], str | None]:
-        """The version that wrote each part, and the note stored with the newest list."""
+    def places(self) -> tuple[dict[str, list[int]], str | None]:
+        """The versions that hold each part's rows, oldest first, and the note stored with the newest list."""
         last = self.version()
         if last is None:
             return {}, None
         rows = self.spark.read.parquet(self._lists.path(last)).collect()
-        return {row["part"]: row["version"] for row in rows if row["part"] is not None}, rows[0]["note"]
+        held: dict[str, list[int]] = {}
+        for row in sorted((row for row in rows if row["part"] is not None), key=lambda row: row["version"]):
+            held.setdefault(row["part"], []).append(row["version"])
+        return held, rows[0]["note"]
+
+    def folders(self) -> tuple[dict[str, int], str | None]:
+        """The version that wrote to each part last, and the note stored with the newest list."""
+        held, note = self.places()
+        return {part: versions[-1] for part, versions in held.items()}, note
 
     def read(self, parts: Iterable | None = None) -> DataFrame | None:
         """The current rows, of the named parts only if given; None if there are none."""
-        folders, _ = self.folders()
-        wanted = folders if parts is None else {str(p) for p in parts} & folders.keys()
-        paths = [f"{self.path}/version={folders[p]}/{self.part}={p}" for p in sorted(wanted)]
+        held, _ = self.places()
+        wanted = held if parts is None else {str(p) for p in parts} & held.keys()
+        paths = [f"{self.path}/version={version}/{self.part}={p}" for p in sorted(wanted) for version in held[p]]
         return self.spark.read.option("basePath", self.path).parquet(*paths).drop("version") if paths else None
 
-    def replace(self, rows: DataFrame, version: int | None = None, note: str | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, note: str | None = None, arranged: bool = False) -> None:
         """Replace every part that ``rows`` hold rows of; the other parts keep their files.
 
         A ``version`` that has been applied before is skipped, so a load that
-        runs again changes nothing.
+        runs again changes nothing.  Rows that are ``arranged`` are written as
+        they lie: one file for each task and part.
         """
+        self._store(rows if arranged else rebalanced_by(rows, self.part), version, note, {})
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows`` to their parts, in files of their own: one for each task and part.  The note stays."""
+        held, note = self.places()
+        self._store(rows, version, note, held)
+
+    def _store(self, rows: DataFrame, version: int | None, note: str | None, kept: dict[str, list[int]]) -> None:
+        """Write ``rows`` as ``version``; the parts they are in then hold them after the versions in ``kept``."""
         last = self.version()
         version = version if version is not None else (0 if last is None else last + 1)
         if self.applied(version):
             return
         folder = f"{self.path}/version={version}"
-        rebalanced_by(rows, self.part).write.mode("overwrite").partitionBy(self.part).parquet(folder)
-        folders, _ = self.folders()
+        rows.write.mode("overwrite").partitionBy(self.part).parquet(folder)
+        held, _ = self.places()
         if exists(self.spark, folder):
             written = self.spark.read.option("recursiveFileLookup", "true").schema("none int").parquet(folder).inputFiles()
             named = (re.search(rf"/version={version}/{self.part}=([^/]+)/", file) for file in written)
-            folders |= {unquote(found[1]): version for found in named if found}
-        listed = [(part, own, note) for part, own in folders.items()] or [(None, None, note)]
+            held |= {part: [*kept.get(part, []), version] for part in {unquote(found[1]) for found in named if found}}
+        listed = [(part, own, note) for part, versions in held.items() for own in versions] or [(None, None, note)]
         self._lists.mark(version, self.spark.createDataFrame(listed, "part string, version long, note string"))
