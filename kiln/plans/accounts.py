@@ -26,7 +26,9 @@ from kiln.operators.components import connected_components
 from kiln.operators.dedupe import keep_first
 from kiln.operators.history import history_from_changes, history_from_extracts, next_versions, number_extracts
 from kiln.session import cut_lineage, new_output_dir
+from kiln.sources.parts import PartTable
 from kiln.sources.tables import read_table
+from kiln.streaming.runner import exists
 
 SNAPSHOT_COLUMNS = [
     "account_id",
@@ -46,6 +48,8 @@ HISTORY_COLUMNS = ["account_id", "version", "valid_from", "valid_to", "is_curren
 # After-image columns of the billing change log.
 BILLING_VALUES = ["email", "full_name", "country_code", "segment", "credit_limit", "status"]
 MIN_PHONE_DIGITS = 7
+#: Buckets of a new billing state table.
+ACCOUNT_BUCKETS = 64
 
 
 # ---------------------------------------------------------------- building blocks
@@ -100,6 +104,20 @@ def billing_current(state: DataFrame) -> DataFrame:
     )
 
 
+def fold_billing_changes(table: PartTable, changes: DataFrame, version: int | None = None, buckets: int = ACCOUNT_BUCKETS) -> None:
+    """Fold change log rows into a stored billing state, rewriting only the buckets of their accounts.
+
+    Folding rows again changes nothing.
+    """
+    # The first fold fixes the number of buckets; the table keeps it as its note.
+    number = int(table.folders()[1] or buckets)
+    bucket = F.pmod(F.xxhash64("account_id"), F.lit(number)).cast("int")
+    # One row a bucket at most.
+    touched = [row[0] for row in changes.select(bucket).distinct().collect()]
+    state = table.read(touched)
+    table.replace(billing_state(changes, state).withColumn("bucket", bucket), version, str(number))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -232,6 +250,23 @@ def read_account_history(spark: SparkSession, target: str) -> DataFrame:
     return both.select(*HISTORY_COLUMNS)
 
 
+def load_account_extracts(spark: SparkSession, snaps: DataFrame, target: str) -> None:
+    """Load all extracts later than the stored ones into the account history at ``target``, oldest first."""
+    stored = None
+    if exists(spark, f"{target}/current"):
+        stored = spark.read.schema("extract date").parquet(f"{target}/current").agg(F.max("extract")).first()[0]
+    if stored is None:
+        last = snaps.agg(F.max("snapshot_date")).first()[0]
+        if last is not None:
+            _store_versions(account_history(snaps), target, last)
+        return
+    later = snaps.where(F.col("snapshot_date") > F.lit(stored))
+    # One value an extract.
+    for day in sorted(row[0] for row in later.select("snapshot_date").distinct().collect()):
+        extract = cleaned_tracked(reduce_snapshots(later.where(F.col("snapshot_date") == F.lit(day))))
+        _store_versions(next_versions(read_account_history(spark, target), extract, "account_id", day, CRM_TRACKED), target, day)
+
+
 def build_account_history_scd2(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Type 2 account dimension: built from all but the last extract, then the last one is loaded into it.
 
@@ -240,16 +275,9 @@ def build_account_history_scd2(spark: SparkSession, folder: str, target: str | N
     """
     target = target or new_output_dir(spark, "account_history")
     snaps = read_table(spark, folder, "account_snapshots")
-    last_day, last = extract_of(snaps, "latest")
-    earlier = snaps.where(F.col("snapshot_date") < F.lit(last_day))
-    before = earlier.agg(F.max("snapshot_date")).first()[0]
-    if before is None:
-        _store_versions(account_history(snaps), target, last_day)
-    else:
-        _store_versions(account_history(earlier), target, before)
-        extract = cleaned_tracked(reduce_snapshots(last))
-        changed = next_versions(read_account_history(spark, target), extract, "account_id", last_day, CRM_TRACKED)
-        _store_versions(changed, target, last_day)
+    last_day, _ = extract_of(snaps, "latest")
+    load_account_extracts(spark, snaps.where(F.col("snapshot_date") < F.lit(last_day)), target)
+    load_account_extracts(spark, snaps, target)
     return read_account_history(spark, target)
 
 

@@ -28,20 +28,13 @@ def orders_in_eur(orders: DataFrame, fx: DataFrame) -> DataFrame:
     EUR orders convert at 1.  Others use the latest usable quote of their
     currency at or before ``order_ts``; none (or a null time) gives nulls.
     """
-    quotes = usable_quotes(fx).withColumnRenamed("quoted_at", "rate_quoted_at")
-    foreign = orders.where(F.col("currency") != F.lit(BASE_CURRENCY))
-    priced = lookup_as_of(foreign, quotes, "currency", "order_ts", "rate_quoted_at", ["rate"])
-    priced = priced.withColumn("rate", F.when(F.col("order_ts").isNotNull(), F.col("rate")))
-    priced = priced.withColumn(
-        "rate_quoted_at", F.when(F.col("order_ts").isNotNull(), F.col("rate_quoted_at"))
-    )
-    base = (
-        orders.where(F.col("currency") == F.lit(BASE_CURRENCY))
-        .withColumn("rate", F.lit(1).cast("decimal(18,8)"))
-        .withColumn("rate_quoted_at", F.lit(None).cast("timestamp"))
-    )
-    both = priced.unionByName(base)
-    return both.withColumn(
+    quotes = usable_quotes(fx).withColumnsRenamed({"quoted_at": "rate_quoted_at", "currency": "__quoted"})
+    in_base = F.col("currency") == F.lit(BASE_CURRENCY)
+    # EUR orders have no key to look up, so one pass over the orders serves both kinds.
+    keyed = orders.withColumn("__quoted", F.when(~in_base, F.col("currency")))
+    priced = lookup_as_of(keyed, quotes, "__quoted", "order_ts", "rate_quoted_at", ["rate"]).drop("__quoted")
+    priced = priced.withColumn("rate", F.when(in_base, F.lit(1).cast("decimal(18,8)")).otherwise(F.col("rate")))
+    return priced.withColumn(
         "amount_eur", round_half_up(F.col("total_amount") * F.col("rate"), 2, "decimal(20,2)")
     )
 

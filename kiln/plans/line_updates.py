@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.plans.fx import orders_in_eur
-from kiln.plans.lines import FACT_COLUMNS, LINE_COLUMNS, checked_fact_lines, fact_from_checked
+from kiln.plans.lines import FACT_COLUMNS, LINE_COLUMNS, ORDER_ATTRIBUTES, checked_fact_lines, fact_from_checked
 from kiln.plans.order_loads import instant, overwrite_partitions
 from kiln.plans.orders import extract_window, loaded_orders
 from kiln.session import cut_lineage, new_output_dir
 from kiln.sources.tables import read_table, rebalanced_by
+from kiln.streaming.runner import exists
 
 UTC = dt.timezone.utc
 
@@ -37,9 +38,23 @@ def _stored(spark: SparkSession, table: str) -> dict | None:
     return {"lines": instant(last["x"]["lines"]), "orders": instant(last["x"]["orders"]), "rejects": last["x"]["rejects"], "number": last["number"]}
 
 
-def read_line_fact(spark: SparkSession, table: str) -> DataFrame:
-    """The stored fact."""
-    return spark.read.parquet(f"{table}/fact").select(*FACT_COLUMNS)
+def read_line_fact(spark: SparkSession, table: str, *attributes: str) -> DataFrame:
+    """The stored fact; ``attributes`` names what else to read of each line's order (``ORDER_ATTRIBUTES``)."""
+    return spark.read.parquet(f"{table}/fact").select(*FACT_COLUMNS, *attributes)
+
+
+def last_fold(spark: SparkSession, table: str) -> int:
+    """Number of the last finished fold, 0 before the first."""
+    stored = _stored(spark, table)
+    return stored["number"] if stored else 0
+
+
+def dates_changed(spark: SparkSession, table: str, after: int) -> list[dt.date]:
+    """The order dates that folds after number ``after`` have written to, those left empty included."""
+    if not exists(spark, f"{table}/changed"):
+        return []
+    changed = spark.read.schema("order_date date, fold int").parquet(f"{table}/changed").where(F.col("fold") > after)
+    return sorted(row[0] for row in changed.select("order_date").distinct().collect())
 
 
 def read_line_rejects(spark: SparkSession, table: str) -> DataFrame:
@@ -72,21 +87,26 @@ def fold_order_lines(
     fresh = fact_from_checked(checked)
     rejects = checked.where(~F.col("is_valid")).select(*LINE_COLUMNS, "failed_rules")
 
+    number = stored["number"] + 1 if stored else 1
     if stored:
-        fact = read_line_fact(spark, table)
+        fact = read_line_fact(spark, table, *ORDER_ATTRIBUTES)
         moved = fact.join(concerned, "order_ref", "left_semi").select("order_date")
         dates = [row[0] for row in moved.unionByName(fresh.select("order_date")).distinct().collect()]
+        # Noted before the write: a fold done again no longer finds the dates that its orders have left.
+        noted = spark.createDataFrame([(date,) for date in dates], "order_date date")
+        noted.coalesce(1).write.mode("append").parquet(f"{table}/changed/fold={number}")
         others = fact.where(F.col("order_date").isin(dates)).join(concerned, "order_ref", "left_anti")
         # Stored before the write, as it reads the dates that the write replaces.
         overwrite_partitions(cut_lineage(others.unionByName(fresh)), f"{table}/fact", "order_date", dates)
         rejects = read_line_rejects(spark, table).join(concerned, "order_ref", "left_anti").unionByName(rejects)
     else:
+        fresh.select("order_date").distinct().write.mode("append").parquet(f"{table}/changed/fold={number}")
         # The first load may follow one that broke off, so it replaces the dates it writes.
         written = rebalanced_by(fresh, "order_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         written.partitionBy("order_date").parquet(f"{table}/fact")
     name = uuid.uuid4().hex
     rejects.write.parquet(f"{table}/rejects/{name}")
-    fold = [((stored["number"] + 1) if stored else 1, lines_upto, orders_upto, name)]
+    fold = [(number, lines_upto, orders_upto, name)]
     cursor = spark.createDataFrame(fold, "number int, lines timestamp, orders timestamp, rejects string")
     cursor.coalesce(1).write.mode("append").parquet(f"{table}/folds")
 

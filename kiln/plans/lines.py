@@ -45,6 +45,8 @@ FACT_COLUMNS = [
     "order_date",
     "net_amount_eur",
 ]
+# What the stored fact also knows of each line's order.
+ORDER_ATTRIBUTES = ["ship_country", "account_id"]
 
 
 # ---------------------------------------------------------------- building blocks
@@ -125,6 +127,7 @@ def checked_fact_lines(lines: DataFrame, eur_orders: DataFrame, products: DataFr
         "currency",
         "order_date",
         "rate",
+        *ORDER_ATTRIBUTES,
         F.lit(True).alias("__order_hit"),
     )
     j = cur.join(orders, cur["order_ref"] == F.col("__oref"), "left").drop("__oref")
@@ -138,15 +141,16 @@ def checked_fact_lines(lines: DataFrame, eur_orders: DataFrame, products: DataFr
 
 
 def fact_from_checked(checked: DataFrame) -> DataFrame:
+    """The valid lines, priced, with the country and account of their order."""
     valid = checked.where("is_valid").withColumn("net_amount", net_amount())
     valid = valid.withColumn(
         "net_amount_eur", round_half_up(F.col("net_amount") * F.col("rate"), 2, "decimal(20,2)")
     )
-    return valid.select(*FACT_COLUMNS)
+    return valid.select(*FACT_COLUMNS, *ORDER_ATTRIBUTES)
 
 
 def line_fact_from(spark: SparkSession, folder: str) -> DataFrame:
-    """The order line fact (no writes)."""
+    """The order line fact with the country and account of each line's order (no writes)."""
     checked = checked_fact_lines(
         read_table(spark, folder, "order_line_feed"),
         eur_orders_from(spark, folder),
@@ -155,15 +159,6 @@ def line_fact_from(spark: SparkSession, folder: str) -> DataFrame:
     return fact_from_checked(checked)
 
 
-def fact_with_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Line fact with ship_country and account_id of its order."""
-    fact = line_fact_from(spark, folder)
-    orders = orders_from(spark, folder).select(
-        F.col("order_ref").alias("__oref"), "ship_country", "account_id"
-    )
-    return fact.join(orders, fact["order_ref"] == F.col("__oref"), "inner").drop("__oref")
-
-
 # ---------------------------------------------------------------- jobs
 
 
@@ -304,7 +299,7 @@ def revenue_rollup_country_category(spark: SparkSession, folder: str) -> DataFra
     marker is ``grouping_id``, so a null category group is told apart from
     a subtotal.
     """
-    f = fact_with_orders(spark, folder)
+    f = line_fact_from(spark, folder)
     r = f.rollup("ship_country", "category").agg(
         F.grouping_id().alias("level"),
         F.count(F.lit(1)).alias("lines"),
@@ -343,16 +338,11 @@ def daily_revenue_mart(fact: DataFrame) -> DataFrame:
     )
 
 
-def write_daily_revenue_mart(fact: DataFrame, target: str) -> None:
-    """Write the daily revenue mart of a line fact that carries ship_country, partitioned by date."""
-    mart = daily_revenue_mart(fact)
-    rebalanced_by(mart, "order_date").write.mode("overwrite").partitionBy("order_date").parquet(target)
-
-
 def build_daily_revenue_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Daily revenue mart by ship country and category, written partitioned by date."""
     target = target or new_output_dir(spark, "daily_revenue_mart")
-    write_daily_revenue_mart(fact_with_orders(spark, folder), target)
+    mart = daily_revenue_mart(line_fact_from(spark, folder))
+    rebalanced_by(mart, "order_date").write.mode("overwrite").partitionBy("order_date").parquet(target)
     return spark.read.parquet(target).select(
         "order_date",
         "ship_country",
@@ -385,24 +375,46 @@ def build_order_star(spark: SparkSession, folder: str, target: str | None = None
     Dimensions and fact are written under ``target``; the fact is returned.
     """
     target = target or new_output_dir(spark, "order_star")
-    fact = cut_lineage(fact_with_orders(spark, folder))
-    write_order_star(fact, read_table(spark, folder, "account_snapshots"), read_table(spark, folder, "products"), target)
+    fact = cut_lineage(line_fact_from(spark, folder))
+    write_star_dimensions(fact, read_table(spark, folder, "account_snapshots"), read_table(spark, folder, "products"), target)
+    star_fact(fact).write.mode("overwrite").parquet(f"{target}/fact_order_line")
     return spark.read.parquet(f"{target}/fact_order_line")
 
 
-def write_order_star(fact: DataFrame, snaps: DataFrame, products: DataFrame, target: str) -> None:
-    """Write account, product and date dimensions and the keyed line fact of
-    ``fact`` (a line fact with account_id) under ``target``."""
-    account_key = F.when(F.col("account_id").isNull(), F.lit(UNKNOWN_KEY)).otherwise(
-        surrogate_key(F.col("account_id"))
+def account_key() -> Column:
+    return F.when(F.col("account_id").isNull(), F.lit(UNKNOWN_KEY)).otherwise(surrogate_key(F.col("account_id")))
+
+
+def date_key() -> Column:
+    return (F.year("order_date") * 10000 + F.month("order_date") * 100 + F.dayofmonth("order_date")).cast("int")
+
+
+def star_fact(fact: DataFrame, *kept: str) -> DataFrame:
+    """The lines of a line fact by the keys of their dimensions; ``kept`` names further columns to keep."""
+    return fact.select(
+        "order_ref",
+        "line_no",
+        account_key().alias("account_key"),
+        surrogate_key(F.col("product_id")).alias("product_key"),
+        date_key().alias("date_key"),
+        "quantity",
+        "net_amount",
+        "net_amount_eur",
+        *kept,
     )
 
+
+def write_star_dimensions(fact: DataFrame, snaps: DataFrame, products: DataFrame, target: str) -> None:
+    """Write the accounts, products and dates that a line fact refers to under ``target``.
+
+    Each dimension reads one column of the fact.
+    """
     latest = snaps.groupBy("account_id").agg(
         F.max_by(F.struct(*[c for c in snaps.columns]), F.struct("snapshot_date", "updated_at")).alias("s")
     )
     ids = fact.select("account_id").distinct()
     accounts = ids.join(latest, "account_id", "left").select(
-        account_key.alias("account_key"),
+        account_key().alias("account_key"),
         "account_id",
         F.col("s.email").alias("email"),
         F.col("s.country_code").alias("country_code"),
@@ -415,28 +427,16 @@ def write_order_star(fact: DataFrame, snaps: DataFrame, products: DataFrame, tar
         .join(products, "product_id", "left")
         .select(surrogate_key(F.col("product_id")).alias("product_key"), "product_id", "sku", "product_name", "category", "brand")
     )
-    date_key = (F.year("order_date") * 10000 + F.month("order_date") * 100 + F.dayofmonth("order_date")).cast("int")
     ddim = fact.select("order_date").distinct().select(
-        date_key.alias("date_key"),
+        date_key().alias("date_key"),
         "order_date",
         F.year("order_date").alias("year"),
         F.month("order_date").alias("month"),
         F.dayofmonth("order_date").alias("day"),
     )
-    out = fact.select(
-        "order_ref",
-        "line_no",
-        account_key.alias("account_key"),
-        surrogate_key(F.col("product_id")).alias("product_key"),
-        date_key.alias("date_key"),
-        "quantity",
-        "net_amount",
-        "net_amount_eur",
-    )
     accounts.write.mode("overwrite").parquet(f"{target}/dim_account")
     pdim.write.mode("overwrite").parquet(f"{target}/dim_product")
     ddim.write.mode("overwrite").parquet(f"{target}/dim_date")
-    out.write.mode("overwrite").parquet(f"{target}/fact_order_line")
 
 
 # Expected-result SQL (DuckDB, tables as views under their names) for the line jobs

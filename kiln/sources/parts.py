@@ -58,21 +58,38 @@ class PartTable:
         paths = [f"{self.path}/version={version}/{self.part}={p}" for p in sorted(wanted) for version in held[p]]
         return self.spark.read.option("basePath", self.path).parquet(*paths).drop("version") if paths else None
 
-    def replace(self, rows: DataFrame, version: int | None = None, note: str | None = None, arranged: bool = False) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        note: str | None = None,
+        arranged: bool = False,
+        emptied: Iterable = (),
+    ) -> None:
         """Replace every part that ``rows`` hold rows of; the other parts keep their files.
 
+        Parts named in ``emptied`` are replaced too, also where ``rows`` hold none of them.
+
         A ``version`` that has been applied before is skipped, so a load that
         runs again changes nothing.  Rows that are ``arranged`` are written as
         they lie: one file for each task and part.
         """
-        self._store(rows if arranged else rebalanced_by(rows, self.part), version, note, {})
+        rows = rows if arranged else rebalanced_by(rows, self.part)
+        self._store(rows, version, note, {}, {str(part) for part in emptied})
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to their parts, in files of their own: one for each task and part.  The note stays."""
         held, note = self.places()
         self._store(rows, version, note, held)
 
-    def _store(self, rows: DataFrame, version: int | None, note: str | None, kept: dict[str, list[int]]) -> None:
+    def _store(
+        self,
+        rows: DataFrame,
+        version: int | None,
+        note: str | None,
+        kept: dict[str, list[int]],
+        emptied: set[str] = frozenset(),
+    ) -> None:
         """Write ``rows`` as ``version``; the parts they are in then hold them after the versions in ``kept``."""
         last = self.version()
         version = version if version is not None else (0 if last is None else last + 1)
@@ -80,7 +97,7 @@ class PartTable:
             return
         folder = f"{self.path}/version={version}"
         rows.write.mode("overwrite").partitionBy(self.part).parquet(folder)
-        held, _ = self.places()
+        held = {part: versions for part, versions in self.places()[0].items() if part not in emptied}
         if exists(self.spark, folder):
             written = self.spark.read.option("recursiveFileLookup", "true").schema("none int").parquet(folder).inputFiles()
             named = (re.search(rf"/version={version}/{self.part}=([^/]+)/", file) for file in written)

@@ -14,15 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.plans.accounts import billing_current, billing_state
+from kiln.plans.accounts import ACCOUNT_BUCKETS, billing_current, fold_billing_changes
 from kiln.plans.orders import TYPED_ORDER_COLUMNS, check_orders, conform_orders
 from kiln.plans.partners import LOADED_FILE_COLUMNS, REJECT_COLUMNS, STOCK_COLUMNS, ingest_files
 from kiln.sources.parts import PartTable
 from kiln.streaming.runner import exists, read_file_stream, run_available
 
-#: Buckets of a new account state table.
-ACCOUNT_BUCKETS = 64
-
 # Declared schema of the order feed files (everything arrives as text but the load times).
 ORDER_FEED_SCHEMA = T.StructType(
     [
@@ -133,15 +130,8 @@ def read_validated(spark: SparkSession, table: str) -> DataFrame:
 
 def _apply_into(table: PartTable, buckets: int):
     def run(batch: DataFrame, batch_id: int) -> None:
-        if table.applied(batch_id):
-            return
-        # The first batch fixes the number of buckets; the table keeps it as its note.
-        number = int(table.folders()[1] or buckets)
-        bucket = F.pmod(F.xxhash64("account_id"), F.lit(number)).cast("int")
-        # One row a bucket at most.
-        touched = [row[0] for row in batch.select(bucket).distinct().collect()]
-        state = table.read(touched)
-        table.replace(billing_state(batch, state).withColumn("bucket", bucket), batch_id, str(number))
+        if not table.applied(batch_id):
+            fold_billing_changes(table, batch, batch_id, buckets)
 
     return run
 

@@ -1,6 +1,7 @@
 """Loads that break off or run again, and values that look valid but are not."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -8,13 +9,23 @@ from pyspark.sql import functions as F
 
 from kiln.functions.time import iso_instant, parse_order_time
 from kiln.operators.running import running_metrics
-from kiln.plans import events, nightly, order_loads, partners
+from kiln.plans import accounts, events, line_updates, lines, nightly, order_loads, partners
+from kiln.plans.event_table import event_table
 from kiln.sources.bodies import body_lines, json_records
+from kiln.sources.parts import PartTable
 from kiln.sources.tables import read_table
 
 UTC = dt.timezone.utc
 
 
+@pytest.fixture(params=["sf0.001", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 def test_running_metrics_over_days_with_one_two_and_many_rows(spark):
     chance = random.Random(8)
     start = dt.datetime(2025, 1, 1, tzinfo=UTC)
@@ -102,16 +113,69 @@ def test_partner_load_after_an_interruption(spark, sf0001, tmp_path):
     assert records.count() == partners.ingest_partner_stock_files(spark, sf0001, str(tmp_path / "once")).count()
 
 
-def test_nightly_load_runs_again_with_new_rows(spark, sf0001, tmp_path):
-    part = tmp_path / "part"
-    for name in ("account_snapshots", "account_changes", "tracking_events", "partner_files", "products", "fx_rates", "order_line_feed"):
-        read_table(spark, sf0001, name).write.parquet(f"{part}/{name}.parquet")
-    feed = read_table(spark, sf0001, "order_feed")
-    feed.where("ingested_at <= timestamp '2025-07-01'").write.parquet(f"{part}/order_feed.parquet")
-    warehouse = str(tmp_path / "warehouse")
-    nightly.nightly_warehouse_load(spark, str(part), warehouse).collect()
-    nightly.nightly_warehouse_load(spark, sf0001, warehouse).collect()
-    nightly.nightly_warehouse_load(spark, sf0001, str(tmp_path / "once")).collect()
-    again, once = (order_loads.read_orders_table(spark, f"{place}/orders") for place in (warehouse, tmp_path / "once"))
-    assert again.count() > 0
-    assert again.exceptAll(once).count() == once.exceptAll(again).count() == 0
+def equal(found, wanted):
+    wanted = wanted.select(*found.columns)
+    return found.exceptAll(wanted).count() == wanted.exceptAll(found).count() == 0
+
+
+def stored(spark, warehouse):
+    """Every table of a warehouse as its readers see it."""
+    fact = f"{warehouse}/order_line_fact"
+    return {
+        "orders": order_loads.read_orders_table(spark, f"{warehouse}/orders"),
+        "billing": PartTable(spark, f"{warehouse}/billing_accounts", "bucket").read(),
+        "history": accounts.read_account_history(spark, f"{warehouse}/dim_account_history"),
+        "line fact": line_updates.read_line_fact(spark, fact, *lines.ORDER_ATTRIBUTES),
+        "line rejects": line_updates.read_line_rejects(spark, fact),
+        "star": PartTable(spark, f"{warehouse}/order_star/fact_order_line", "order_date").read(),
+        "revenue": PartTable(spark, f"{warehouse}/daily_revenue_mart", "order_date").read(),
+        "events": event_table(spark, f"{warehouse}/events").read(),
+        "event mart": PartTable(spark, f"{warehouse}/daily_event_mart", "event_date").read(),
+        "stock": partners.read_loaded(spark, f"{warehouse}/partner_stock", "records", partners.STOCK_COLUMNS),
+    }
+
+
+def test_nightly_load_folds_new_rows(spark, folder, tmp_path, monkeypatch):
+    cut, part = "2025-10-01", tmp_path / "part"
+    for name in ("account_snapshots", "products", "fx_rates"):
+        read_table(spark, folder, name).write.parquet(f"{part}/{name}.parquet")
+    for name, arrival in nightly.FEED_ARRIVAL.items():
+        read_table(spark, folder, name).where(F.col(arrival) <= F.lit(cut).cast("timestamp")).write.parquet(f"{part}/{name}.parquet")
+    warehouse, once = str(tmp_path / "warehouse"), str(tmp_path / "once")
+    nightly.nightly_warehouse_load(spark, str(part), warehouse)
+    marts = [PartTable(spark, f"{warehouse}/{name}", day) for name, day in (("daily_revenue_mart", "order_date"), ("daily_event_mart", "event_date"))]
+    before = [mart.folders()[0] for mart in marts]
+
+    # The second run first breaks off after its events, then runs whole.
+    def stopped(*_, **__):
+        raise OSError("stopped before the partner files")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(partners, "ingest_files", stopped)
+        with pytest.raises(OSError):
+            nightly.nightly_warehouse_load(spark, folder, warehouse)
+    nightly.nightly_warehouse_load(spark, folder, warehouse)
+    nightly.nightly_warehouse_load(spark, folder, once)
+    for (name, found), wanted in zip(stored(spark, warehouse).items(), stored(spark, once).values(), strict=True):
+        assert found.count() > 0 and equal(found, wanted), name
+    # Days without new rows keep their files.
+    for mart, old in zip(marts, before, strict=True):
+        new = mart.folders()[0]
+        kept = [day for day in old if new.get(day) == old[day]]
+        assert len(kept) > len(old) / 4 and len(kept) < len(new)
+
+
+def test_account_extracts_load_one_by_one(spark, folder, tmp_path):
+    snapshots, target = read_table(spark, folder, "account_snapshots"), str(tmp_path / "history")
+    for upto in ("2025-03-31", "2025-05-31", "2025-05-31", "2025-12-31"):
+        accounts.load_account_extracts(spark, snapshots.where(F.col("snapshot_date") <= upto), target)
+    assert equal(accounts.read_account_history(spark, target), accounts.account_history(snapshots))
+
+
+def test_a_part_that_loses_all_rows_is_gone(spark, tmp_path):
+    table = PartTable(spark, str(tmp_path / "parts"), "day")
+    table.replace(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "n int, day string"))
+    table.replace(spark.createDataFrame([(4, "b")], "n int, day string"), emptied=["a", "b"])
+    assert sorted(map(tuple, table.read().collect())) == [(3, "c"), (4, "b")]
+    table.replace(spark.createDataFrame([], "n int, day string"), emptied=["b", "c"])
+    assert table.read() is None
