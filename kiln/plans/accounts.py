@@ -24,6 +24,7 @@ from kiln.operators.changes import (
 )
 from kiln.operators.components import connected_components
 from kiln.operators.dedupe import keep_first
+from kiln.operators.digests import refresh_copy
 from kiln.operators.history import history_from_changes, history_from_extracts, next_versions, number_extracts
 from kiln.session import cut_lineage, new_output_dir
 from kiln.sources.parts import PartTable
@@ -48,6 +49,8 @@ HISTORY_COLUMNS = ["account_id", "version", "valid_from", "valid_to", "is_curren
 # After-image columns of the billing change log.
 BILLING_VALUES = ["email", "full_name", "country_code", "segment", "credit_limit", "status"]
 MIN_PHONE_DIGITS = 7
+#: Account ids in one part of a stored copy of the account list.
+IDS_PER_PART = 1 << 18
 #: Buckets of a new billing state table.
 ACCOUNT_BUCKETS = 64
 
@@ -281,6 +284,22 @@ def build_account_history_scd2(spark: SparkSession, folder: str, target: str | N
     return read_account_history(spark, target)
 
 
+def refresh_account_copy(spark: SparkSession, folder: str, target: str | None = None, ids_per_part: int = IDS_PER_PART) -> DataFrame:
+    """Bring a stored copy of the account list from the last extract but one to the last; returns the accounts that changed.
+
+    Ranges of accounts in which nothing changed are neither compared nor
+    written.  The copy at ``target`` lies in parts by range of account ids.
+    """
+    copy = PartTable(spark, target or new_output_dir(spark, "account_copy"), "id_range")
+    snaps = read_table(spark, folder, "account_snapshots")
+    day, last = extract_of(snaps, "latest")
+    _, before = extract_of(snaps.where(F.col("snapshot_date") < F.lit(day)), "latest")
+    for extract in (before, last):
+        rows = cleaned_tracked(reduce_snapshots(extract)).drop("snapshot_date")
+        changes = refresh_copy(copy, rows, "account_id", ids_per_part)
+    return changes
+
+
 def account_segment_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, how many accounts moved from one segment to another, by the type 2 account dimension."""
     versions = account_history(read_table(spark, folder, "account_snapshots"))
