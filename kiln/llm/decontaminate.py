@@ -5,13 +5,16 @@ phrases are searched in it at once.  A phrase is ``window`` consecutive words
 of a benchmark item, or the whole item where it is shorter.  Occurrences are
 merged into the spans of text to remove.
 
-The phrases travel to the documents, never the other way round.  They are sent
-in blocks of bounded size, each of which is searched in every document.
+The phrases travel to the documents, never the other way round.  They are built
+and sent a few blocks of bounded size at a time.  A benchmark of more blocks takes
+further passes over the documents, so neither the driver nor a task ever
+holds all of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +25,12 @@ from pyspark.sql import functions as F
 
 from kiln.llm.arrays import ALPHANUMERIC, LOWER, Words, row_sums, runs, slices, split_words, text_bytes, word_codes
 from kiln.llm.passages import PassageIndex
+from kiln.session import cut_lineage
 
-#: Bytes of benchmark text that are searched at a time.
+#: Bytes of benchmark text whose phrases are searched together.
 BLOCK_BYTES = 2 << 20
+#: Blocks that are held in memory and searched in one pass over the documents.
+BLOCKS_PER_PASS = 4
 
 
 class Phrases(NamedTuple):
@@ -73,19 +79,28 @@ def search_texts(words: Words, phrases: Phrases) -> tuple[np.ndarray, list[set[s
     return np.cumsum(change[:-1]) > 0, found
 
 
-def phrase_blocks(benchmark: DataFrame, id_column: str, text_column: str, window: int, block_bytes: int) -> list[Phrases]:
-    """The benchmark's phrases in blocks of about ``block_bytes`` of text; items are never split."""
+def phrase_passes(
+    benchmark: DataFrame, id_column: str, text_column: str, window: int, block_bytes: int, per_pass: int
+) -> list[Callable[[], list[Phrases]]]:
+    """For each pass over the documents, what builds its phrases: ``per_pass`` blocks of about ``block_bytes`` of text.
+
+    Items are never split.
+    """
     items = benchmark.select(
         F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("id"),
         F.col(text_column).alias("text"),
     ).where("text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text") + 16), F.lit(0)).alias("size")).first()["size"]
     blocks = size // block_bytes + 1
-    parts = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).distinct().collect()
-        parts.append(build_phrases([row["id"] for row in rows], [row["text"] for row in rows], window))
-    return parts
+
+    def build(numbers: range) -> list[Phrases]:
+        built = []
+        for block in numbers:
+            rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).distinct().collect()
+            built.append(build_phrases([row["id"] for row in rows], [row["text"] for row in rows], window))
+        return built
+
+    return [partial(build, range(first, min(first + per_pass, blocks))) for first in range(0, blocks, per_pass)]
 
 
 def find_passages(
@@ -97,6 +112,7 @@ def find_passages(
     item_text_column: str = "text",
     window: int = 10,
     block_bytes: int = BLOCK_BYTES,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """One row ``(id, n_words, n_hit, items, spans)`` per document.
 
@@ -107,26 +123,35 @@ def find_passages(
     Items with a null id are searched under the name ``""``.
     """
     ids = docs.schema[id_column].dataType.simpleString()
-    blocks = phrase_blocks(benchmark, item_column, item_text_column, window, block_bytes)
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            hit, items, spans = _found(part.column("text"), blocks)
-            yield pa.RecordBatch.from_arrays(
-                [
+    names = ["id", "n_words", "n_hit", "items", "spans"]
+    types = f"id {ids}, n_words long, n_hit long, items array<string>, spans array<struct<start: bigint, end: bigint>>"
+
+    def search(blocks: list[Phrases], final: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches, "text"):
+                known = part.select(["items", "spans"]).to_pylist() if "items" in part.schema.names else []
+                hit, items, spans = _found(part.column("text"), blocks, known)
+                columns = [
                     part.column("id"),
                     pa.array(np.diff(hit.rows)),
                     pa.array(row_sums(hit.flags, hit.rows)),
                     pa.array([sorted(found) for found in items], pa.list_(pa.string())),
                     pa.array([[{"start": a, "end": b} for a, b in cut] for cut in spans], spans_type),
-                ],
-                ["id", "n_words", "n_hit", "items", "spans"],
-            )
+                ]
+                if final:
+                    yield pa.RecordBatch.from_arrays(columns, names)
+                else:
+                    yield pa.RecordBatch.from_arrays([*columns, part.column("text")], [*names, "text"])
 
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    found = "items array<string>, spans array<struct<start: bigint, end: bigint>>"
-    return source.mapInArrow(run, f"id {ids}, n_words long, n_hit long, {found}")
+        return run
+
+    found = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    *earlier, last = phrase_passes(benchmark, item_column, item_text_column, window, block_bytes, blocks_per_pass)
+    for build in earlier:
+        # What a pass has found travels with the texts to the next one.
+        found = cut_lineage(found.mapInArrow(search(build(), False), f"{types}, text string"))
+    return found.mapInArrow(search(last(), True), types)
 
 
 class Hits(NamedTuple):
@@ -136,17 +161,27 @@ class Hits(NamedTuple):
     rows: np.ndarray
 
 
-def _found(texts: pa.Array, blocks: list[Phrases]) -> tuple[Hits, list[set[str]], list[list[tuple[int, int]]]]:
-    """Hit words, items and byte spans of every text, over all blocks of phrases."""
+def _found(
+    texts: pa.Array, blocks: list[Phrases], known: Sequence[dict] = ()
+) -> tuple[Hits, list[set[str]], list[list[tuple[int, int]]]]:
+    """Hit words, items and byte spans of every text, over all blocks of phrases.
+
+    ``known`` gives the items and spans that an earlier pass has found in each text.
+    """
     words = _words(texts)
     flags = np.zeros(len(words.starts), bool)
-    items: list[set[str]] = [set() for _ in range(len(texts))]
+    items: list[set[str]] = [set(row["items"]) for row in known] or [set() for _ in range(len(texts))]
+    _, offsets = text_bytes(texts)
+    for row, found in enumerate(known):
+        first, end = words.rows[row : row + 2]
+        for span in found["spans"]:
+            inside = np.searchsorted(words.starts[first:end], offsets[row] + np.array([span["start"], span["end"]]))
+            flags[first + inside[0] : first + inside[1]] = True
     for phrases in blocks:
         hit, found = search_texts(words, phrases)
         flags |= hit
         for held, more in zip(items, found, strict=True):
             held |= more
-    _, offsets = text_bytes(texts)
     first, last = runs(flags, words.rows)
     spans: list[list[tuple[int, int]]] = [[] for _ in range(len(texts))]
     text = np.searchsorted(words.rows, first, side="right") - 1
@@ -173,6 +208,7 @@ def remove_passages(
     item_text_column: str = "text",
     window: int = 10,
     block_bytes: int = BLOCK_BYTES,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """``docs`` with all benchmark passages cut out of the texts.
 
@@ -180,7 +216,21 @@ def remove_passages(
     byte; one that has no words left goes.  What stands on both sides of a cut
     is searched again, so no passage remains.
     """
-    blocks = phrase_blocks(benchmark, item_column, item_text_column, window, block_bytes)
+    size = F.coalesce(F.sum(F.octet_length(text_column).cast("long") + 1), F.lit(0))
+    passes = phrase_passes(benchmark, item_column, item_text_column, window, block_bytes, blocks_per_pass)
+    if len(passes) == 1:
+        return _without(docs, passes[0](), text_column)
+    left, before = docs.agg(size).first()[0], None
+    # A later pass's cut can join the two halves of a phrase of an earlier one, so they go on until none cuts.
+    while left != before:
+        for build in passes:
+            docs = cut_lineage(_without(docs, build(), text_column))
+        left, before = docs.agg(size).first()[0], left
+    return docs
+
+
+def _without(docs: DataFrame, blocks: list[Phrases], text_column: str) -> DataFrame:
+    """``docs`` with all phrases of some blocks cut out."""
     place = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

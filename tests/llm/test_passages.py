@@ -79,13 +79,31 @@ def test_index_finds_what_a_scan_finds():
 def test_passages_are_found_in_any_number_of_blocks(benchmark, leaking, odd_docs):
     docs = leaking.unionByName(odd_docs.select("doc_id", "text"))
     wanted = sorted((str(r["doc_id"]), *brute(r["text"])) for r in docs.collect())
-    for block_bytes in (1 << 20, 40):
-        found = decontaminate.find_passages(docs, benchmark, block_bytes=block_bytes).collect()
+    for block_bytes, per_pass in ((1 << 20, 4), (40, 99), (40, 1), (100, 2)):
+        found = decontaminate.find_passages(docs, benchmark, block_bytes=block_bytes, blocks_per_pass=per_pass).collect()
         assert sorted((str(r["id"]), r["n_words"], r["n_hit"], list(r["items"])) for r in found) == wanted
 
 
-def test_removal_leaves_no_passage_and_no_other_change(benchmark, leaking, odd_docs):
-    left = {r["doc_id"]: r["text"] for r in decontaminate.remove_passages(leaking, benchmark).collect()}
+def test_one_pass_holds_its_own_blocks_only(benchmark):
+    passes = decontaminate.phrase_passes(benchmark, "item_id", "text", 10, 40, 2)
+    held = [build() for build in passes]
+    assert len(held) > 2 and all(len(blocks) <= 2 for blocks in held)
+    found = {item for blocks in held for block in blocks for items in block.items for item in items}
+    assert found == {"", "1", "2", "3"}
+
+
+def test_a_cut_that_joins_a_phrase_of_another_pass(spark):
+    items = spark.createDataFrame([(n, text) for n, text in enumerate(["one two three", "four five", "six seven", "eight nine"])], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "a one four six eight nine seven five two three b"), (2, "one two four")], "doc_id long, text string")
+    left = decontaminate.remove_passages(docs, items, block_bytes=16, blocks_per_pass=1)
+    assert {row["doc_id"]: row["text"].split() for row in left.collect()} == {1: ["a", "b"], 2: ["one", "two", "four"]}
+
+
+@pytest.mark.parametrize("per_pass", [4, 1])
+def test_removal_leaves_no_passage_and_no_other_change(benchmark, leaking, odd_docs, per_pass):
+    block_bytes = decontaminate.BLOCK_BYTES if per_pass > 1 else 60
+    removed = decontaminate.remove_passages(leaking, benchmark, block_bytes=block_bytes, blocks_per_pass=per_pass)
+    left = {r["doc_id"]: r["text"] for r in removed.collect()}
     assert left == {
         100: "x  y",
         101: "alpha beta gamma delta epsilon zeta eta theta iota",
