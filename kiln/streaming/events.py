@@ -74,7 +74,6 @@ def _dedupe_into(spark: SparkSession, table: str, ledger: Ledger, delay_seconds:
     """
 
     def apply(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch = batch.persist()
         seen = ledger.records()
         before = None
         if seen is not None:
@@ -93,7 +92,6 @@ def _dedupe_into(spark: SparkSession, table: str, ledger: Ledger, delay_seconds:
             fresh = fresh.join(have.select("event_id"), "event_id", "left_anti")
         rebalanced_by(fresh, "event_date").write.mode("append").partitionBy("event_date").parquet(table)
         hi = batch.agg(F.max("event_time")).first()[0]
-        batch.unpersist()
         if before is not None and (hi is None or hi < before):
             hi = before
         return spark.createDataFrame([(hi,)], "max_event_time timestamp")
