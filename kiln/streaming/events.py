@@ -21,7 +21,15 @@ from kiln.functions import utc_date
 from kiln.operators.sessions import assign_sessions
 from kiln.plans.events import EVENT_COLUMNS, first_deliveries
 from kiln.sources.tables import rebalanced_by
-from kiln.streaming.runner import Ledger, exists, final_watermark, once_per_batch, read_file_stream, run_available
+from kiln.streaming.runner import (
+    Ledger,
+    exists,
+    final_watermark,
+    once_per_batch,
+    part_folders,
+    read_file_stream,
+    run_available,
+)
 
 # Declared schema of the tracking event files.
 EVENT_SCHEMA = T.StructType(
@@ -67,28 +75,30 @@ def _dedupe_into(spark: SparkSession, table: str, ledger: Ledger, delay_seconds:
     Per batch: drop rows more than ``delay_seconds`` behind the largest
     event_time of earlier batches, keep the earliest delivery of each
     event_id within the batch, and drop event_ids the table already holds
-    within the watermark's reach.  Only those date partitions are read for
-    the check, so the work per batch is bounded by the watermark, not by the
-    table.  A batch delivered again finds its own rows in the table and adds
+    within the watermark's reach.  Only those date partitions are listed and
+    read for the check, so the work per batch is bounded by the watermark, not
+    by the table.  A batch delivered again finds its own rows in the table and adds
     nothing.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> DataFrame:
         seen = ledger.records()
-        before = None
+        before = since = None
+        # A key is remembered while its event_time is within the delay of
+        # the watermark (largest event_time so far minus the delay).
+        reach = F.make_interval(secs=F.lit(2 * delay_seconds))
         if seen is not None:
-            before = seen.agg(F.max("max_event_time")).first()[0]
+            newest = seen.agg(F.max("max_event_time").alias("newest"))
+            before, since = newest.select("newest", utc_date(F.col("newest") - reach).cast("string")).first()
         rows = batch
         if before is not None:
             rows = rows.where(F.col("event_time") >= F.lit(before) - F.make_interval(secs=F.lit(delay_seconds)))
         fresh = first_deliveries(rows.select(*EVENT_COLUMNS)).withColumn("event_date", utc_date("event_time"))
-        if exists(spark, table):
-            have = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table)
+        days = part_folders(spark, table, "event_date", since or "") if exists(spark, table) else []
+        if days:
+            have = spark.read.schema(EVENT_TABLE_SCHEMA).option("basePath", table).parquet(*days)
             if before is not None:
-                # A key is remembered while its event_time is within the delay of
-                # the watermark (largest event_time so far minus the delay).
-                horizon = F.lit(before) - F.make_interval(secs=F.lit(2 * delay_seconds))
-                have = have.where((F.col("event_date") >= utc_date(horizon)) & (F.col("event_time") >= horizon))
+                have = have.where(F.col("event_time") >= F.lit(before) - reach)
             fresh = fresh.join(have.select("event_id"), "event_id", "left_anti")
         rebalanced_by(fresh, "event_date").write.mode("append").partitionBy("event_date").parquet(table)
         hi = batch.agg(F.max("event_time")).first()[0]

@@ -97,6 +97,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def part_folders(spark: SparkSession, path: str, column: str, least: str) -> list[str]:
+    """Folders ``column=value`` of the table at ``path`` whose value is ``least`` or sorts after it as text."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return [f"{path}/{name}" for name in sorted(names) if name.startswith(f"{column}=") and name >= f"{column}={least}"]
+
+
 def once_per_batch(ledger: Ledger, apply: Callable[[DataFrame, int], DataFrame]):
     """Wrap ``apply(batch, id) -> record`` so an applied batch id is skipped."""
 

@@ -10,6 +10,7 @@ from kiln.plans import accounts
 from kiln.sources.parts import PartTable
 from kiln.streaming import events as stream_events
 from kiln.streaming import loads
+from kiln.streaming.runner import part_folders
 
 START = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -54,6 +55,13 @@ def test_carts_left_over_restarts(spark, tmp_path):
     assert 0 < emitted[-2] <= emitted[-1] < len(got)
 
 
+def test_part_folders_leave_out_earlier_days(spark, tmp_path):
+    for name in ("event_date=2025-02-28", "event_date=2025-03-01", "event_date=2025-03-02", "_SUCCESS"):
+        (tmp_path / name).mkdir()
+    found = part_folders(spark, str(tmp_path), "event_date", "2025-03-01")
+    assert [os.path.basename(path) for path in found] == ["event_date=2025-03-01", "event_date=2025-03-02"]
+
+
 def _changes(spark, rows):
     full = [(lsn, account, op, START, START, f"{lsn}@x", "n", "DE", "s", None, "active") for lsn, account, op in rows]
     return spark.createDataFrame(full, loads.ACCOUNT_CHANGE_SCHEMA)
