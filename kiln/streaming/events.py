@@ -236,9 +236,9 @@ def stream_device_sessions(
         "page_views",
         "account_id",
     )
-    query = run_available(flat.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    run_available(flat.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     closed = spark.read.parquet(out) if exists(spark, f"{out}/_spark_metadata") else None
-    return with_open_sessions(spark, table, closed, final_watermark(query))
+    return with_open_sessions(spark, table, closed)
 
 
 def sessions_of(events: DataFrame) -> DataFrame:
@@ -257,26 +257,25 @@ def sessions_of(events: DataFrame) -> DataFrame:
     )
 
 
-def with_open_sessions(spark: SparkSession, table: str, closed: DataFrame | None, watermark: str | None) -> DataFrame:
-    """``closed`` sessions plus the sessions of events no closed session covers.
+def with_open_sessions(spark: SparkSession, table: str, closed: DataFrame | None) -> DataFrame:
+    """``closed`` sessions plus those that the stream still holds.
 
-    Only devices with an event after the final watermark minus the gap can
-    have an open session, so only their events are read for it.
+    Sessions close in the order of their ends, so every open one ends after the
+    last closed one.  The event table is read from one day before that time, and
+    further back only as long as an open session may have begun still earlier.
     """
     events = read_event_table(spark, table).select("anonymous_id", "event_time", "event_type", "account_id", "event_date")
-    if closed is None:
+    last = None if closed is None else closed.agg(F.unix_micros(F.max("session_end"))).first()[0]
+    if last is None:
         return sessions_of(events)
-    cols = ["anonymous_id", "session_start", "session_end", "events", "page_views", "account_id"]
-    if watermark is not None:
-        since = F.to_timestamp(F.lit(watermark)) - F.expr(f"INTERVAL {_GAP_SECONDS} SECONDS")
+    days = 1
+    while True:
+        since = F.timestamp_micros(F.lit(last - days * 86_400_000_000))
         recent = events.where((F.col("event_date") >= utc_date(since)) & (F.col("event_time") >= since))
-        events = events.join(recent.select("anonymous_id").distinct(), "anonymous_id", "left_semi")
-    c = closed.select(
-        F.col("anonymous_id").alias("__a"), F.col("session_start").alias("__s"), F.col("session_end").alias("__e")
-    )
-    cond = (events["anonymous_id"] == c["__a"]) & (events["event_time"] >= c["__s"]) & (events["event_time"] < c["__e"])
-    uncovered = events.join(c, cond, "left_anti")
-    return closed.select(*cols).unionByName(sessions_of(uncovered).select(*cols))
+        still_open = sessions_of(recent).where(F.col("session_end") > F.timestamp_micros(F.lit(last)))
+        if still_open.where(F.col("session_start") < since + F.expr(f"INTERVAL {_GAP_SECONDS} SECONDS")).isEmpty():
+            return closed.select(still_open.columns).unionByName(still_open)
+        days *= 4
 
 
 # ---------------------------------------------------------------- abandoned carts

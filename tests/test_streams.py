@@ -55,6 +55,25 @@ def test_carts_left_over_restarts(spark, tmp_path):
     assert 0 < emitted[-2] <= emitted[-1] < len(got)
 
 
+def test_open_sessions_are_read_from_the_last_days_only(spark, tmp_path):
+    base = str(tmp_path)
+    rows = [(f"a{day}", None, "a", "page_view", 24 * day, None) for day in range(30)]
+    # One session of six days, which is open at the end.
+    rows += [(f"b{n}", 7, "b", "search", 24 * 23 + n / 3, None) for n in range(6 * 72)]
+    _events(spark, rows).write.parquet(f"{base}/landing")
+    stream_events.ingest_events(spark, f"{base}/landing", f"{base}/table", f"{base}/ingest")
+    args = spark, f"{base}/table", f"{base}/out", f"{base}/sessions"
+    stream_events.stream_device_sessions(*args)
+    # Old days are made unreadable for the test: whoever reads them fails.
+    for file in (tmp_path / "table").glob("event_date=2025-03-0*/part-*"):
+        file.write_bytes(b"not a table")
+    found = stream_events.stream_device_sessions(*args).collect()
+    assert len(found) == 31
+    (long,) = [row for row in found if row["anonymous_id"] == "b"]
+    assert (long["events"], long["page_views"], long["account_id"]) == (432, 0, 7)
+    assert long["session_end"] - long["session_start"] == dt.timedelta(minutes=20 * 431 + 30)
+
+
 def test_part_folders_leave_out_earlier_days(spark, tmp_path):
     for name in ("event_date=2025-02-28", "event_date=2025-03-01", "event_date=2025-03-02", "_SUCCESS"):
         (tmp_path / name).mkdir()
