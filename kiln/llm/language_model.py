@@ -48,7 +48,11 @@ from kiln.llm.blocks import (
 from kiln.session import cut_lineage
 
 FEATURES = 3
-SCORED_AT_ONCE = 1 << 12
+#: Tokens scored, and weights changed, at once: few enough to stay in the processor's cache.
+SCORED_AT_ONCE = 1 << 11
+UPDATED_AT_ONCE = 1 << 12
+#: One of the choices that lead to a word: its part of the places of its weights, the side taken, and the odds without a history.
+CHOICE = np.dtype([("hash", np.uint64), ("side", np.float32), ("odds", np.float32)])
 #: Values of a long array that travel in one row.
 PIECE = 1 << 18
 WEIGHTS_PER_WORD = 4
@@ -257,7 +261,7 @@ class Choices:
         self.odds = odds
 
     def of(self, distinct: pa.Array) -> tuple[np.ndarray, ...]:
-        """For an end and then each word: bounds of its choices, the choices, sides, odds; and its part of its leaf."""
+        """For an end and then each word: bounds of its choices, the choices, and its part of its leaf."""
         keys, classes = _word_keys(distinct, self.shared)
         known = pc.index_in(distinct, value_set=self.words).fill_null(-1).to_numpy(zero_copy_only=False)
         first = 1 + len(self.words)
@@ -271,8 +275,10 @@ class Choices:
         sides = np.hstack([self.top[own, :, 1], (leaf[:, None] >> (self.depth - 1 - level)) & 1])
         used = choices >= 0
         within = self.within[np.where(inside, first + (own - first) * self.leaves + leaf, own)]
-        choices = choices[used]
-        return np.append(0, np.cumsum(used.sum(axis=1))), choices, sides[used].astype(np.float32), self.odds[choices], within
+        taken = np.empty(used.sum(), CHOICE)
+        taken["hash"] = choices[used].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        taken["side"], taken["odds"] = sides[used], self.odds[choices[used]]
+        return np.append(0, np.cumsum(used.sum(axis=1))), taken, within
 
 
 def _tokens(
@@ -302,44 +308,59 @@ def _tokens(
 
 def _chosen(
     words: np.ndarray, features: np.ndarray, choices: tuple[np.ndarray, ...], weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All choices of the tokens: where each token's begin, places of their weights, sides taken, and log odds."""
-    bounds, numbers, sides, odds, _ = choices
-    sizes = (bounds[1:] - bounds[:-1])[words]
+) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """All choices of the tokens: where each token's begin, places of their weights by feature, sides taken, and log odds."""
+    bounds, taken, _ = choices
+    first = bounds[words]
+    sizes = bounds[words + 1] - first
     starts = np.cumsum(sizes) - sizes
-    at = np.repeat(bounds[words] - starts, sizes) + np.arange(sizes.sum())
-    mixed = numbers[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    at = np.repeat(first - starts, sizes)
+    at += np.arange(len(at))
+    taken = taken.take(at)
+    total, places = taken["odds"].copy(), []
     shift = np.uint64(65 - len(weights).bit_length())
-    places = ((np.repeat(features, sizes, axis=1) ^ mixed) * np.uint64(0xBF58476D1CE4E5B9) >> shift).astype(np.int64)
-    total = odds[at]
-    for row in places:
-        total += weights[row]
-    return starts, places, sides[at], total
+    for feature in features:
+        place = np.repeat(feature, sizes)
+        place ^= taken["hash"]
+        place *= np.uint64(0xBF58476D1CE4E5B9)
+        place >>= shift
+        places.append(place.view(np.int64))
+        total += weights.take(places[-1]).real
+    return starts, places, taken["side"], total
 
 
-def _descend(
-    weights: np.ndarray, squares: np.ndarray, slopes: np.ndarray, places: np.ndarray, error: np.ndarray, rate: float
-) -> None:
+def _descend(learnt: np.ndarray, places: list[np.ndarray], error: np.ndarray, rate: float) -> None:
     """One gradient step on a batch of choices; a weight's steps shrink as its gradients add up.
 
-    ``slopes`` is zero before and after.
+    ``learnt`` holds weights as real parts and the sums of their squared gradients
+    as imaginary parts: most time goes into reaching a place, so each is reached once.
     """
+    bits = len(error).bit_length()
     for row in places:
-        np.add.at(slopes, row, error)
-        # A place that occurs again gets the same values again.
-        slope = slopes[row]
-        square = squares[row] + slope * slope
-        squares[row] = square
-        weights[row] -= rate * slope / np.sqrt(square + 1)
-        slopes[row] = 0
+        # Sorted by place, then by position in the batch: the gradients of a place lie side by side.
+        order = row << bits
+        order |= np.arange(len(row))
+        order.sort()
+        slopes = error.take(order & ((1 << bits) - 1))
+        order >>= bits
+        new = np.append(True, order[1:] != order[:-1])
+        again = np.flatnonzero(~new)
+        spots, sums = order[new], slopes[new]
+        np.add.at(sums, again - np.arange(1, len(again) + 1), slopes[again])
+        for start in range(0, len(spots), UPDATED_AT_ONCE):
+            spot, slope = spots[start : start + UPDATED_AT_ONCE], sums[start : start + UPDATED_AT_ONCE]
+            held = learnt.take(spot)
+            square = held.imag + slope * slope
+            held.imag = square
+            held.real -= rate * slope / np.sqrt(square + 1)
+            learnt[spot] = held
 
 
 def _train_round(docs: DataFrame, model: LanguageModel, options: ModelOptions) -> np.ndarray:
     """Weights after every task has gone through its texts once, averaged over the tasks that used them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, weights, seen = Choices(model), model.weights.astype(np.float32), 0
-        squares, slopes = np.zeros_like(weights), np.zeros_like(weights)
+        tree, learnt, seen = Choices(model), model.weights.astype(np.complex64), 0
         for part in slices(batches, "text"):
             values, rows = _text_words(part.column("text"))
             codes, distinct = word_codes(values)
@@ -347,11 +368,11 @@ def _train_round(docs: DataFrame, model: LanguageModel, options: ModelOptions) -
             choices = tree.of(distinct)
             for start in range(0, len(words), options.batch):
                 span = slice(start, start + options.batch)
-                _, places, sides, odds = _chosen(words[span], features[:, span], choices, weights)
-                _descend(weights, squares, slopes, places, 1 / (1 + np.exp(-odds)) - sides, options.rate)
+                _, places, sides, odds = _chosen(words[span], features[:, span], choices, learnt)
+                _descend(learnt, places, 1 / (1 + np.exp(-odds)) - sides, options.rate)
             seen += len(words)
         if seen:
-            weights -= model.weights
+            weights = learnt.real - model.weights
             for piece, start in enumerate(range(0, len(weights), PIECE)):
                 row = {"piece": piece, "part": weights[start : start + PIECE].astype(np.float16).tobytes(), "seen": seen}
                 yield pa.RecordBatch.from_pylist([row], schema=schema)

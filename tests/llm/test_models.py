@@ -135,6 +135,22 @@ def test_scores_stay_finite_after_many_tokens_in_one_task(spark):
     assert all(row["base_score"] < row["score"] < 0 for row in told)
 
 
+def test_gradient_step_adds_up_repeated_places():
+    """Each place moves once by the sum of its gradients, the features one after the other."""
+    chance = np.random.default_rng(4)
+    places = [chance.integers(0, 6_000, 9_000) for _ in range(3)]
+    error = chance.uniform(-1, 1, 9_000).astype(np.float32)
+    learnt = np.zeros(1 << 13, np.complex64)
+    weights, squares = np.zeros(len(learnt)), np.zeros(len(learnt))
+    for _ in range(2):
+        language_model._descend(learnt, places, error, 0.1)
+        for row in places:
+            slopes = np.bincount(row, error, len(learnt))
+            squares += slopes**2
+            weights -= 0.1 * slopes / np.sqrt(squares + 1)
+    assert np.allclose(learnt.real, weights, atol=1e-5) and np.allclose(learnt.imag, squares, rtol=1e-4, atol=1e-5)
+
+
 def test_model_beats_word_frequencies_on_held_out_documents(spark, sf001):
     told = jobs.score_documents(spark, sf001).where("held_out")
     better, texts = told.select(F.count_if(F.col("score") > F.col("base_score")), F.count("*")).first()
